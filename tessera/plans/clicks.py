@@ -104,8 +104,9 @@ def purge_app_users(spark: SparkSession, base: str,
     return spark.read.parquet(path)
 
 
-# The click table in SQL: same line test, envelope split and message rules.
-LOG_CLEAN_SQL = r"""
+# Click rows with their 0-based array position, in SQL: same line test,
+# envelope split and message rules as the Spark plan.
+CLICKS_WITH_POSITION_SQL = r"""
 WITH lines AS (
   SELECT line FROM log_lines
   WHERE contains(line, '[ERROR]') AND contains(line, 'prod')
@@ -142,7 +143,7 @@ WITH lines AS (
             END AS ms
   FROM typed
 )
-SELECT timestr, offsetNum,
+SELECT timestr, offsetNum, CAST(pos AS INTEGER) AS pos,
   coalesce(json_extract_string(e, '$.app_user_id'), '') AS app_user_id,
   coalesce(json_extract_string(e, '$.vid'), '') AS vid,
   strftime(epoch_ms(ms), '%Y-%m-%d %H:%M:%S') AS time,
@@ -159,6 +160,13 @@ FROM timed
 WHERE ms IS NOT NULL AND NOT (length(xj) > 2 AND xk <> 'OBJECT')
 """
 
+# The 14-column click table.
+LOG_CLEAN_SQL = f"""
+SELECT timestr, offsetNum, app_user_id, vid, time, fromtype, url, referrer_url,
+       event, type, app_id, channel_id, device_id, extra_id
+FROM ({CLICKS_WITH_POSITION_SQL})
+"""
+
 EXTRA_ID_COUNTS_SQL = f"""
 WITH clicks AS ({LOG_CLEAN_SQL})
 SELECT app_user_id, extra_id, count(*) AS count
