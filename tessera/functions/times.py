@@ -40,3 +40,8 @@ def text_to_instant(text: Column, fmt: str, tz: str = "UTC") -> Column:
 def local_date(ts: Column, tz: str = "UTC") -> Column:
     """Calendar date in ``tz`` of a TIMESTAMP."""
     return F.to_date(epoch_ms_to_local(F.unix_millis(ts), tz))
+
+
+def ntz_as_utc(ts: Column) -> Column:
+    """A TIMESTAMP_NTZ wall-clock value read as UTC, as a TIMESTAMP instant."""
+    return F.timestamp_millis(F.timestamp_diff("MILLISECOND", F.expr(EPOCH_NTZ), ts))
