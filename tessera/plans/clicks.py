@@ -106,29 +106,35 @@ def purge_app_users(spark: SparkSession, base: str,
 
 # Click rows with their 0-based array position, in SQL: same line test,
 # envelope split and message rules as the Spark plan.
-CLICKS_WITH_POSITION_SQL = r"""
+def clicks_sql(carry: str = "") -> str:
+    """Click rows with position; ``carry`` names line-table columns to keep
+    (as ``"path, "``)."""
+    return _CLICKS_TEMPLATE.format(c=carry)
+
+
+_CLICKS_TEMPLATE = r"""
 WITH lines AS (
-  SELECT line FROM log_lines
+  SELECT {c}line FROM log_lines
   WHERE contains(line, '[ERROR]') AND contains(line, 'prod')
-    AND regexp_matches(line, '\{"msgs":.*\}\]\}')
+    AND regexp_matches(line, '\{{"msgs":.*\}}\]\}}')
 ), env AS (
-  SELECT line, strpos(line, ' [ERROR] ') AS at_pos,
+  SELECT {c}line, strpos(line, ' [ERROR] ') AS at_pos,
          substr(line, strpos(line, ' [ERROR] ') + 9) AS rest
   FROM lines
 ), env2 AS (
-  SELECT substr(line, 1, at_pos - 1) AS timestr,
-         substr(rest, 1, strpos(rest, '_{') - 1) AS offsetNum,
-         substr(rest, strpos(rest, '_{') + 1) AS payload
-  FROM env WHERE at_pos > 0 AND strpos(rest, '_{') > 0
+  SELECT {c}substr(line, 1, at_pos - 1) AS timestr,
+         substr(rest, 1, strpos(rest, '_{{') - 1) AS offsetNum,
+         substr(rest, strpos(rest, '_{{') + 1) AS payload
+  FROM env WHERE at_pos > 0 AND strpos(rest, '_{{') > 0
 ), parsed AS (
-  SELECT timestr, offsetNum, json_extract(payload, '$.msgs') AS msgs
+  SELECT {c}timestr, offsetNum, json_extract(payload, '$.msgs') AS msgs
   FROM env2
   WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'
     AND json_type(payload, '$.msgs') = 'ARRAY'
     AND json_array_length(payload, '$.msgs') > 0
 ), elems AS (
-  SELECT timestr, offsetNum, pos, json_extract(msgs, '$[' || pos || ']') AS e
-  FROM (SELECT timestr, offsetNum, msgs,
+  SELECT {c}timestr, offsetNum, pos, json_extract(msgs, '$[' || pos || ']') AS e
+  FROM (SELECT {c}timestr, offsetNum, msgs,
                unnest(range(CAST(json_array_length(msgs) AS BIGINT))) AS pos FROM parsed)
 ), typed AS (
   SELECT *, json_type(e, '$.time') AS tk, json_extract_string(e, '$.time') AS tt,
@@ -143,7 +149,7 @@ WITH lines AS (
             END AS ms
   FROM typed
 )
-SELECT timestr, offsetNum, CAST(pos AS INTEGER) AS pos,
+SELECT {c}timestr, offsetNum, CAST(pos AS INTEGER) AS pos,
   coalesce(json_extract_string(e, '$.app_user_id'), '') AS app_user_id,
   coalesce(json_extract_string(e, '$.vid'), '') AS vid,
   strftime(epoch_ms(ms), '%Y-%m-%d %H:%M:%S') AS time,
@@ -160,6 +166,8 @@ FROM timed
 WHERE ms IS NOT NULL AND NOT (length(xj) > 2 AND xk <> 'OBJECT')
 """
 
+CLICKS_WITH_POSITION_SQL = clicks_sql()
+
 # The 14-column click table.
 LOG_CLEAN_SQL = f"""
 SELECT timestr, offsetNum, app_user_id, vid, time, fromtype, url, referrer_url,
