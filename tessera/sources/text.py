@@ -106,6 +106,7 @@ def read_csv_typed(spark: SparkSession, path: str, schema: str | T.StructType) -
     """
     return (
         spark.read.option("header", True).option("enforceSchema", True)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("mode", "PERMISSIVE").schema(schema).csv(path)
     )
 
