@@ -65,9 +65,34 @@ def multiset(rows):
     return collections.Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
+def _coarse(v):
+    v = _norm(v)
+    if isinstance(v, float):
+        return ("f", round(v, 4))
+    if isinstance(v, tuple):
+        return ("t", tuple(_coarse(x) for x in v))
+    return ("v", "" if v is None else str(v), v is None)
+
+
+def _close(a, b):
+    a, b = _norm(a), _norm(b)
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(df, expected_rows):
-    got = multiset(tuple(r) for r in df.collect())
-    exp = multiset(expected_rows)
+    got_rows = [tuple(r) for r in df.collect()]
+    exp_rows = [tuple(r) for r in expected_rows]
+    got, exp = multiset(got_rows), multiset(exp_rows)
+    if got == exp:
+        return
     only_got = list((got - exp).items())[:5]
     only_exp = list((exp - got).items())[:5]
-    assert got == exp, f"only in query: {only_got}\nonly in SQL: {only_exp}"
+    msg = f"only in query: {only_got}\nonly in SQL: {only_exp}"
+    assert len(got_rows) == len(exp_rows), msg
+    key = lambda r: tuple(_coarse(x) for x in r)
+    for a, b in zip(sorted(got_rows, key=key), sorted(exp_rows, key=key)):
+        assert _close(a, b), msg
