@@ -31,7 +31,7 @@ def confusion_report(pred: DataFrame, label: str = "label", prediction: str = "p
 
 
 def binary_curves(scored: DataFrame, score: str = "score", label: str = "label",
-                  buckets: int = 64) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Precision, recall and F1 at every distinct score, with ROC and PR areas.
 
     Rows with score >= threshold are predicted positive.  The cumulative
@@ -50,6 +50,8 @@ def binary_curves(scored: DataFrame, score: str = "score", label: str = "label",
     per = s.groupBy("threshold").agg(
         F.count_if(F.col("_l") == 1).alias("_pos"), F.count_if(F.col("_l") != 1).alias("_neg"))
     per = per.persist()
+    if buckets is None:
+        buckets = max(16, int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = sorted(set(per.approxQuantile("threshold", probs, 0.001)), reverse=True)
     bucket = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda x: x > F.col("threshold"))) \

@@ -73,39 +73,58 @@ def _msgs_of(payload: Column) -> Column:
     payload is not a JSON object holding a non-empty array."""
     # The parser stops after the first complete value; wrapping the payload
     # in brackets makes trailing text either a parse error or a second item.
-    wrapped = F.try_variant_get(
-        jsonv.parse_json_or_null(F.concat(F.lit("["), payload, F.lit("]"))), "$", "array<variant>"
+    wrapped = jsonv.parse_json_or_null(F.concat(F.lit("["), payload, F.lit("]")))
+    arr = F.try_variant_get(wrapped, "$[0].msgs", "array<variant>")
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(single & (F.size(arr) > 0), arr)
+
+
+def _typed_messages(df: DataFrame, tz: str, keep: list) -> DataFrame:
+    """Message columns from the exploded variant ``_e``, computed in stages.
+
+    Each stage is its own projection, so every variant lookup and type probe
+    runs once per message (Spark keeps projections apart when merging them
+    would repeat expensive expressions).
+    """
+    e = F.col("_e")
+    s1 = df.select(
+        *keep,
+        jsonv.json_path(e, "$.time").alias("_tv"),
+        jsonv.json_path(e, "$.extra").alias("_extra_v"),
+        F.try_variant_get(e, "$", "struct<__probe:int>").isNotNull().alias("_obj"),
+        *[jsonv.json_text_or_empty(e, f"$.{f}").alias(f) for f in MESSAGE_FIELDS if f != "time"],
     )
-    v = F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
-    arr = F.try_variant_get(v, "$.msgs", "array<variant>")
-    good = jsonv.is_object(v) & (F.size(arr) > 0)
-    return F.when(good, arr)
-
-
-def _message_columns(e: Column, tz: str) -> list[Column]:
-    """Text columns, time, extra id and reject reason of one message variant."""
-    time_v = jsonv.json_path(e, "$.time")
-    extra_v = jsonv.json_path(e, "$.extra")
-    extra_json = F.when(~jsonv.is_json_null(extra_v), F.to_json(extra_v)).otherwise(F.lit(""))
-    long_extra = F.length(extra_json) > 2
-    ms = jsonv.number_as_long(time_v)
+    s2 = s1.select(
+        "*",
+        F.schema_of_variant("_tv").alias("_tk"),
+        F.try_variant_get("_tv", "$", "string").alias("_tt"),
+        F.when(~jsonv.is_json_null(F.col("_extra_v")), F.to_json("_extra_v")).otherwise(F.lit("")).alias("_xj"),
+        F.try_variant_get("_extra_v", "$", "struct<__probe:int>").isNotNull().alias("_xobj"),
+        F.try_variant_get("_extra_v", "$.id", "string").alias("_xid"),
+    )
+    kind, text = F.col("_tk"), F.col("_tt")
+    digits = (kind == "STRING") & text.rlike(r"^[0-9]+$")
+    is_number = kind.isin(*jsonv.INTEGER_KINDS, *jsonv.FRACTION_KINDS) | kind.startswith("DECIMAL")
+    ms = (
+        F.when(kind.isin(*jsonv.INTEGER_KINDS) | digits, text.try_cast("bigint"))
+        .when(is_number, F.floor(F.try_variant_get("_tv", "$", "double")).cast("bigint"))
+    )
+    s3 = s2.select("*", ms.alias("_ms"), F.coalesce(is_number | digits, F.lit(False)).alias("_numeric"))
+    long_extra = F.length("_xj") > 2
     reason = (
-        F.when(~jsonv.is_object(e), F.lit("bad_json"))
-        .when(jsonv.is_json_null(time_v), F.lit("missing_time"))
-        .when(~jsonv.is_number_or_digits(time_v) | ms.isNull(), F.lit("bad_time"))
-        .when(long_extra & ~jsonv.is_object(extra_v), F.lit("bad_extra"))
+        F.when(~F.col("_obj"), F.lit("bad_json"))
+        .when(F.col("_tv").isNull() | F.is_variant_null(F.col("_tv")), F.lit("missing_time"))
+        .when(~F.col("_numeric") | F.col("_ms").isNull(), F.lit("bad_time"))
+        .when(long_extra & ~F.col("_xobj"), F.lit("bad_extra"))
     )
-    cols = [
-        jsonv.json_text_or_empty(e, f"$.{f}").alias(f) for f in MESSAGE_FIELDS if f != "time"
-    ]
-    cols += [
-        F.coalesce(epoch_ms_to_text(ms, tz), F.lit("")).alias("time"),
-        F.when(long_extra, F.coalesce(jsonv.json_text(extra_v, "$.id"), F.lit("")))
-        .otherwise(F.lit("")).alias("extra_id"),
-        extra_v.alias("_extra_v"),
+    return s3.select(
+        *keep,
+        *[F.col(f) for f in MESSAGE_FIELDS if f != "time"],
+        F.coalesce(epoch_ms_to_text(F.col("_ms"), tz), F.lit("")).alias("time"),
+        F.when(long_extra, F.coalesce(F.col("_xid"), F.lit(""))).otherwise(F.lit("")).alias("extra_id"),
+        "_extra_v",
         reason.alias("reason"),
-    ]
-    return cols
+    )
 
 
 def classified_messages(lines: DataFrame, tz: str = "UTC", keep: tuple = ()) -> DataFrame:
@@ -125,9 +144,8 @@ def classified_messages(lines: DataFrame, tz: str = "UTC", keep: tuple = ()) ->
         *keep, "timestr", "offsetNum", "_payload",
         F.posexplode_outer("_msgs").alias("pos", "_e"),
     )
-    e = F.col("_e")
-    cols = _message_columns(e, tz)
-    out = exploded.select(*keep, "timestr", "offsetNum", "pos", "_payload", "_e", *cols)
+    carry = [*keep, "timestr", "offsetNum", "pos", "_payload", "_e"]
+    out = _typed_messages(exploded, tz, carry)
     line_bad = F.col("pos").isNull()
     return out.select(
         *keep, "timestr", "offsetNum", "pos",
@@ -202,8 +220,8 @@ def extract_embedded(lines: DataFrame, tz: str = "UTC", col: str = "line") -> Da
     staged = lines.filter(c.contains("prod")).select(
         _msgs_of(F.when(found != "", found)).alias("_msgs")
     )
-    e = F.col("_e")
-    out = staged.select(F.posexplode("_msgs").alias("pos", "_e")).select(*_message_columns(e, tz))
+    exploded = staged.select(F.posexplode("_msgs").alias("pos", "_e"))
+    out = _typed_messages(exploded, tz, [])
     return out.filter(F.col("reason").isNull()).select(*MESSAGE_FIELDS, "extra_id")
 
 
