@@ -133,19 +133,19 @@ def numeric_profile(values: DataFrame, col: str, what: str) -> DataFrame:
     )
 
 
-def encode_ids(df: DataFrame, col: str, code: str = "code", buckets: int | None = None) -> DataFrame:
+# Hash buckets of the id dictionary.  Fixed, so codes never depend on
+# cluster settings; large enough that each bucket's window stays small.
+ID_BUCKETS = 1024
+
+
+def encode_ids(df: DataFrame, col: str, code: str = "code", buckets: int = ID_BUCKETS) -> DataFrame:
     """A dense, repeatable integer code 0..n-1 for every distinct ``col`` value.
 
     Values are spread over ``buckets`` by an MD5 prefix; inside a bucket they
     are numbered in order, and each bucket starts after the sizes of the
     buckets before it.  Windows run per bucket, never over the whole table,
-    and only the ``buckets``-row size table is numbered globally.  By
-    default there are four buckets per shuffle partition, so the numbering
-    work grows with the cluster.
+    and only the ``buckets``-row size table is numbered globally.
     """
-    if buckets is None:
-        spark = df.sparkSession
-        buckets = max(64, 4 * int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     d = df.select(F.col(col)).filter(F.col(col).isNotNull()).distinct()
     b = (F.conv(F.substring(F.md5(F.col(col).cast("string")), 1, 6), 16, 10).cast("bigint") % buckets)
     d = d.withColumn("_b", b.cast("int"))
