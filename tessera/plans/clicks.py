@@ -46,6 +46,22 @@ def log_route_warehouse(spark: SparkSession, base: str) -> DataFrame:
     return logs.route_warehouse(_lines(spark, base))
 
 
+def log_route_keyed(spark: SparkSession, base: str) -> DataFrame:
+    """Keyed layout of clean clicks: extra parsed to its id, fromtype last."""
+    return logs.route_keyed(log_clean(spark, base))
+
+
+def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected records per day file and reason, for monitoring log quality.
+
+    The day comes from the file name (NULL for undated and temporary files).
+    """
+    lines = _lines(spark, base)
+    day = F.try_to_date(F.regexp_extract("path", r"\.([0-9]{4}-[0-9]{2}-[0-9]{2})$", 1), "yyyy-MM-dd")
+    rejects = logs.rejects_of(logs.classified_messages(lines.withColumn("dt", day), keep=("dt",)), keep=("dt",))
+    return rejects.groupBy("dt", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
 def backfill_user_id(spark: SparkSession, base: str) -> DataFrame:
     """Legacy iOS/Android messages get their app user id from app_users."""
     msgs = logs.messages_with_legacy_id(_lines(spark, base))
@@ -196,6 +212,12 @@ SELECT substr(time, 1, 10) AS day, fromtype, count(*) AS clicks,
 FROM clicks GROUP BY 1, 2
 """
 
+KEYED_CLICKS_SQL = f"""
+SELECT timestr, offsetNum, app_user_id, vid, time, url, referrer_url, event, type, app_id,
+       channel_id, device_id, extra_id, fromtype
+FROM ({LOG_CLEAN_SQL})
+"""
+
 PURGED_APP_USERS_SQL = """
 SELECT user_id, app_user_id FROM app_users
 WHERE app_user_id IS NULL OR app_user_id NOT IN ('7777777', '10000003', '10000004')

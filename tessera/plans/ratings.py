@@ -93,6 +93,12 @@ def export_ranked_lists(spark: SparkSession, base: str) -> DataFrame:
     return lines
 
 
+def export_ranked_tuples(spark: SparkSession, base: str) -> DataFrame:
+    """One line per user, ``(user,id:title,...)`` in rank order, sorted by user."""
+    top = recommend_top5(spark, base)
+    return relational.export_ranked_lists(top, style=1, item_id="movie_id")
+
+
 def rating_error(spark: SparkSession, base: str) -> DataFrame:
     """MSE and RMSE of model scores over the rating rows they match."""
     ratings, dictionary, coded, model = _fit(spark, base)

@@ -109,3 +109,11 @@ def test_archive_rejects_keys_are_stable(spark):
     a = keyed.archive_rejects(rej, "2026-03-15")
     assert a.count() == 4
     assert multiset(a.collect()) == multiset(keyed.archive_rejects(rej, "2026-03-15").collect())
+
+
+def test_range_scan_pushes_key_bounds_to_parquet(spark, tmp_path):
+    c = _cells(spark, [(f"k{i:04d}", "f", "q", "v") for i in range(100)])
+    path = str(tmp_path / "cells")
+    keyed.bulk_load_sorted(c, path, n_files=4)
+    plan = keyed.scan_range(spark.read.parquet(path), "k0010", "k0020")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "GreaterThanOrEqual(rowkey,k0010)" in plan and "LessThan(rowkey,k0020)" in plan

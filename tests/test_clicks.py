@@ -108,3 +108,14 @@ def test_backfill_uses_smallest_mapping(spark):
     users = spark.createDataFrame([(42, "b"), (42, "a"), (42, "a"), (42, None)], "user_id bigint, app_user_id string")
     out = sorted((r.pos, r.app_user_id) for r in logs.backfill_user_id(msgs, users).collect())
     assert out == [(0, "a"), (1, ""), (2, "9")]
+
+
+def test_reject_counts_add_up(spark, sf001):
+    counts = clicks.reject_reason_counts(spark, sf001)
+    assert counts.agg(F.sum("rejects")).first()[0] == clicks.log_rejects(spark, sf001).count()
+    assert {r.reason for r in counts.collect()} <= set(logs.REJECT_REASONS)
+
+
+def test_keyed_layout_moves_fromtype_last(spark, sf001):
+    out = clicks.log_route_keyed(spark, sf001)
+    assert out.columns[-1] == "fromtype" and len(out.columns) == 14
