@@ -257,14 +257,15 @@ def backfill_user_id(msgs: DataFrame, app_users: DataFrame) -> DataFrame:
         & F.col("fromtype").isin("ios", "android")
         & F.col("user_id").rlike(r"^[0-9]+$")
     )
+    flagged = msgs.withColumn("_need", F.coalesce(need, F.lit(False)))
+    # Only messages that need a lookup take part in the join; the others
+    # would all carry a NULL key and pile up in one shuffle partition.
     # Canonical decimal text of the legacy id, so "007" finds user 7.
-    key = F.when(need, F.col("user_id").try_cast("bigint").cast("string"))
-    joined = msgs.withColumn("_uid", key).join(mapping, "_uid", "left")
-    return joined.withColumn(
-        "app_user_id",
-        F.when(F.col("app_user_id") != "", F.col("app_user_id"))
-        .otherwise(F.coalesce(F.col("_mapped"), F.lit(""))),
-    ).drop("_uid", "_mapped")
+    lookups = flagged.filter("_need").withColumn("_uid", F.col("user_id").try_cast("bigint").cast("string"))
+    found = lookups.join(mapping, "_uid", "left").withColumn(
+        "app_user_id", F.coalesce(F.col("_mapped"), F.lit(""))).drop("_uid", "_mapped", "_need")
+    rest = flagged.filter(~F.col("_need")).drop("_need")
+    return rest.unionByName(found)
 
 
 def messages_with_legacy_id(lines: DataFrame, tz: str = "UTC") -> DataFrame:

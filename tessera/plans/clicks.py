@@ -177,7 +177,8 @@ SELECT {c}timestr, offsetNum, CAST(pos AS INTEGER) AS pos,
   coalesce(json_extract_string(e, '$.app_id'), '') AS app_id,
   coalesce(json_extract_string(e, '$.channel_id'), '') AS channel_id,
   coalesce(json_extract_string(e, '$.device_id'), '') AS device_id,
-  CASE WHEN length(xj) > 2 THEN coalesce(json_extract_string(e, '$.extra.id'), '') ELSE '' END AS extra_id
+  CASE WHEN length(xj) > 2 THEN coalesce(json_extract_string(e, '$.extra.id'), '') ELSE '' END AS extra_id,
+  coalesce(json_extract_string(e, '$.user_id'), '') AS user_id
 FROM timed
 WHERE ms IS NOT NULL AND NOT (length(xj) > 2 AND xk <> 'OBJECT')
 """
@@ -218,6 +219,17 @@ SELECT timestr, offsetNum, app_user_id, vid, time, url, referrer_url, event, typ
 FROM ({LOG_CLEAN_SQL})
 """
 
+BACKFILLED_USERS_SQL = f"""
+WITH c AS ({CLICKS_WITH_POSITION_SQL}),
+m AS (SELECT CAST(user_id AS VARCHAR) AS uid, min(app_user_id) AS mapped FROM app_users
+      WHERE app_user_id IS NOT NULL AND user_id IS NOT NULL GROUP BY 1)
+SELECT c.timestr, c.offsetNum, c.pos, c.fromtype, c.user_id,
+  CASE WHEN c.app_user_id <> '' THEN c.app_user_id
+       WHEN c.fromtype IN ('ios', 'android') AND regexp_full_match(c.user_id, '[0-9]+') THEN coalesce(m.mapped, '')
+       ELSE '' END AS app_user_id
+FROM c LEFT JOIN m ON m.uid = CAST(TRY_CAST(c.user_id AS BIGINT) AS VARCHAR)
+"""
+
 PURGED_APP_USERS_SQL = """
 SELECT user_id, app_user_id FROM app_users
 WHERE app_user_id IS NULL OR app_user_id NOT IN ('7777777', '10000003', '10000004')

@@ -11,6 +11,8 @@ ORACLES = [
     (clicks.lookback_clicks, clicks.LOOKBACK_CLICKS_SQL),
     (clicks.sql_over_views, clicks.CLICKS_PER_DAY_PLATFORM_SQL),
     (clicks.purge_app_users, clicks.PURGED_APP_USERS_SQL),
+    (clicks.backfill_user_id, clicks.BACKFILLED_USERS_SQL),
+    (clicks.log_route_keyed, clicks.KEYED_CLICKS_SQL),
 ]
 
 
