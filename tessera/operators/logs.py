@@ -171,11 +171,19 @@ def clean_log_with_pos(lines: DataFrame, tz: str = "UTC", keep: tuple = ()) -> D
 
 
 def rejects_of(msgs: DataFrame, keep: tuple = ()) -> DataFrame:
-    """Reject rows (offsetNum, pos, reason, raw) of :func:`classified_messages`."""
-    raw = F.when(F.col("pos").isNull(), F.col("_payload")).otherwise(F.to_json(F.col("_e")))
-    return msgs.filter(F.col("reason").isNotNull()).select(
-        *keep, "offsetNum", F.col("pos").cast("int").alias("pos"), "reason", raw.alias("raw")
-    )
+    """Reject rows (offsetNum, pos, reason, raw) of :func:`classified_messages`.
+
+    ``raw`` is the payload for a line-level reject; for a message it is the
+    element's original JSON text (key order as written), read only for the
+    rejected rows.
+    """
+    bad = msgs.filter(F.col("reason").isNotNull())
+    originals = F.from_json(F.col("_payload"), "msgs array<string>").getField("msgs")
+    kind = jsonv.json_kind(F.col("_e"))
+    element = F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.get(originals, F.col("pos"))) \
+        .otherwise(F.to_json(F.col("_e")))
+    raw = F.when(F.col("pos").isNull(), F.col("_payload")).otherwise(F.coalesce(element, F.to_json(F.col("_e"))))
+    return bad.select(*keep, "offsetNum", F.col("pos").cast("int").alias("pos"), "reason", raw.alias("raw"))
 
 
 def log_rejects(lines: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -230,6 +230,39 @@ SELECT c.timestr, c.offsetNum, c.pos, c.fromtype, c.user_id,
 FROM c LEFT JOIN m ON m.uid = CAST(TRY_CAST(c.user_id AS BIGINT) AS VARCHAR)
 """
 
+PREVIEW_CLICKS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY TRY_CAST(offsetNum AS DECIMAL(38,0)), pos, timestr, offsetNum,
+         app_user_id, vid, time, fromtype, url, referrer_url, event, type, app_id, channel_id, device_id,
+         extra_id) AS INTEGER) AS rank,
+       offsetNum, app_user_id, time, url, event, extra_id
+FROM ({CLICKS_WITH_POSITION_SQL})
+ORDER BY rank LIMIT 20
+"""
+
+
+def _embedded_sql():
+    head_end = CLICKS_WITH_POSITION_SQL.index("), parsed AS (")
+    tail = CLICKS_WITH_POSITION_SQL[head_end:]
+    head = r"""
+WITH env2 AS (
+  SELECT NULL AS timestr, NULL AS offsetNum, regexp_extract(line, '(\{"msgs":.*\}\]\})', 1) AS payload
+  FROM log_lines WHERE contains(line, 'prod')
+"""
+    return head + tail
+
+
+EMBEDDED_MESSAGES_SQL = f"""
+SELECT app_user_id, vid, time, fromtype, url, referrer_url, event, type, app_id, channel_id, device_id, extra_id
+FROM ({_embedded_sql()})
+"""
+
+WAREHOUSE_LAYOUT_SQL = f"""
+WITH c AS ({clicks_sql().replace("AS extra_id,", "AS extra_id, xj AS extra_json,")})
+SELECT timestr, offsetNum, app_user_id, vid, time, fromtype, url, referrer_url, event, type, app_id,
+       channel_id, device_id, extra_json AS extra
+FROM c
+"""
+
 PURGED_APP_USERS_SQL = """
 SELECT user_id, app_user_id FROM app_users
 WHERE app_user_id IS NULL OR app_user_id NOT IN ('7777777', '10000003', '10000004')

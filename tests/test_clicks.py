@@ -13,6 +13,9 @@ ORACLES = [
     (clicks.purge_app_users, clicks.PURGED_APP_USERS_SQL),
     (clicks.backfill_user_id, clicks.BACKFILLED_USERS_SQL),
     (clicks.log_route_keyed, clicks.KEYED_CLICKS_SQL),
+    (clicks.preview_clicks, clicks.PREVIEW_CLICKS_SQL),
+    (clicks.log_extract_embedded, clicks.EMBEDDED_MESSAGES_SQL),
+    (clicks.log_route_warehouse, clicks.WAREHOUSE_LAYOUT_SQL),
 ]
 
 
@@ -121,3 +124,9 @@ def test_reject_counts_add_up(spark, sf001):
 def test_keyed_layout_moves_fromtype_last(spark, sf001):
     out = clicks.log_route_keyed(spark, sf001)
     assert out.columns[-1] == "fromtype" and len(out.columns) == 14
+
+
+def test_reject_raw_keeps_original_text(spark):
+    line = '2024-01-01 00:00:00 [ERROR] 9_{"msgs":[{"zeta":1,"alpha":2,"app_id":"prod"}]}'
+    rej = logs.log_rejects(_lines(spark, line)).collect()
+    assert [(r.reason, r.raw.replace(" ", "")) for r in rej] == [("missing_time", '{"zeta":1,"alpha":2,"app_id":"prod"}')]
