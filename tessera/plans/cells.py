@@ -13,13 +13,13 @@ from tessera.functions.times import text_to_instant
 from tessera.operators import keyed, logs
 from tessera.plans.clicks import CLICKS_WITH_POSITION_SQL, LOG_CLEAN_SQL
 from tessera.session import new_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 PATTERN_HOT_USER = "_7777777_"
 
 
 def _clicks_with_pos(spark: SparkSession, base: str) -> DataFrame:
-    return logs.clean_log_with_pos(read_table(spark, base, "log_lines"))
+    return logs.clean_log_with_pos(spread(read_table(spark, base, "log_lines")))
 
 
 def click_cells(spark: SparkSession, base: str) -> DataFrame:
@@ -122,7 +122,7 @@ def increment_counters(spark: SparkSession, base: str, cut: str = "2026-03-08")
     The counters and the +1 deltas come from the click table; one extra
     delta of -1 shows that signed amounts work.
     """
-    clicks = logs.clean_log(read_table(spark, base, "log_lines"))
+    clicks = logs.clean_log(spread(read_table(spark, base, "log_lines")))
     before = clicks.filter(F.col("time") < cut)
     after = clicks.filter(F.col("time") >= cut)
     counters = logs.extra_id_counts(before).select(

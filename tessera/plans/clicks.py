@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import logs
 from tessera.operators.relational import purge_rows
 from tessera.session import new_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -33,7 +33,7 @@ def log_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def extra_id_counts(spark: SparkSession, base: str) -> DataFrame:
     """Clicks per logged-in app user and item (extra id)."""
-    return logs.extra_id_counts(log_clean(spark, base))
+    return logs.extra_id_counts(logs.clean_log(spread(_lines(spark, base))))
 
 
 def log_extract_embedded(spark: SparkSession, base: str) -> DataFrame:

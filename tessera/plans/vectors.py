@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.ml import vectors
 from tessera.operators import logs
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, spread
 
 
 def _embeddings(spark: SparkSession, base: str) -> DataFrame:
@@ -44,5 +44,5 @@ def event_baskets(clicks: DataFrame) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, base: str) -> DataFrame:
     """Event sets done by at least 40% of user-days, with their counts."""
-    clicks = logs.clean_log(read_table(spark, base, "log_lines"))
+    clicks = logs.clean_log(spread(read_table(spark, base, "log_lines")))
     return vectors.frequent_itemsets(event_baskets(clicks), min_support=0.4)
