@@ -198,12 +198,3 @@ def distinct_titles_of(ratings: DataFrame, users: list, dim: DataFrame,
     """Distinct (user, title) rated by the chosen users; unknown ids drop out."""
     chosen = ratings.filter(F.col(user).isin(*users)).select(user, key)
     return chosen.join(small_side(dim.select(key, title)), key, "inner").select(user, title).distinct()
-
-
-def row_key_hash(*cols: Column) -> Column:
-    """A stable 64-hex-digit key for a record (SHA-256 of its fields)."""
-    return F.sha2(F.to_json(F.struct(*cols)), 256)
-
-
-def one_row(spark: SparkSession, **values) -> DataFrame:
-    return spark.createDataFrame([tuple(values.values())], list(values.keys()))
