@@ -79,6 +79,6 @@ def number_as_long(v: Column) -> Column:
     return (
         F.when(kind.isin(*INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
         .when(kind.startswith("DECIMAL") | kind.isin(*FRACTION_KINDS),
-              F.floor(F.try_variant_get(v, "$", "double")).cast("bigint"))
+              F.floor(F.try_variant_get(v, "$", "double")).try_cast("bigint"))
         .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text.try_cast("bigint"))
     )

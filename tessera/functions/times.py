@@ -12,6 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+# Epoch milliseconds of 0001-01-01 and of the end of 9999-12-31: the range
+# of calendar years a timestamp can show.
+MIN_EPOCH_MS = -62135596800000
+MAX_EPOCH_MS = 253402300799999
+
+
+def usable_epoch_ms(ms: Column) -> Column:
+    """``ms`` when it falls in years 1 to 9999, else NULL (never an error)."""
+    return F.when(ms.between(MIN_EPOCH_MS, MAX_EPOCH_MS), ms)
 
 
 def epoch_ms_to_local(ms: Column, tz: str = "UTC") -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import jsonv
-from tessera.functions.times import epoch_ms_to_text
+from tessera.functions.times import epoch_ms_to_text, usable_epoch_ms
 
 # Message fields copied to the click table as text, in click-table order.
 MESSAGE_FIELDS = (
@@ -107,9 +107,9 @@ def _typed_messages(df: DataFrame, tz: str, keep: list) -> DataFrame:
     is_number = kind.isin(*jsonv.INTEGER_KINDS, *jsonv.FRACTION_KINDS) | kind.startswith("DECIMAL")
     ms = (
         F.when(kind.isin(*jsonv.INTEGER_KINDS) | digits, text.try_cast("bigint"))
-        .when(is_number, F.floor(F.try_variant_get("_tv", "$", "double")).cast("bigint"))
+        .when(is_number, F.floor(F.try_variant_get("_tv", "$", "double")).try_cast("bigint"))
     )
-    s3 = s2.select("*", ms.alias("_ms"), F.coalesce(is_number | digits, F.lit(False)).alias("_numeric"))
+    s3 = s2.select("*", usable_epoch_ms(ms).alias("_ms"), F.coalesce(is_number | digits, F.lit(False)).alias("_numeric"))
     long_extra = F.length("_xj") > 2
     reason = (
         F.when(~F.col("_obj"), F.lit("bad_json"))

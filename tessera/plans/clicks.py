@@ -180,7 +180,8 @@ SELECT {c}timestr, offsetNum, CAST(pos AS INTEGER) AS pos,
   CASE WHEN length(xj) > 2 THEN coalesce(json_extract_string(e, '$.extra.id'), '') ELSE '' END AS extra_id,
   coalesce(json_extract_string(e, '$.user_id'), '') AS user_id
 FROM timed
-WHERE ms IS NOT NULL AND NOT (length(xj) > 2 AND xk <> 'OBJECT')
+WHERE ms IS NOT NULL AND ms BETWEEN -62135596800000 AND 253402300799999
+  AND NOT (length(xj) > 2 AND xk <> 'OBJECT')
 """
 
 CLICKS_WITH_POSITION_SQL = clicks_sql()

@@ -130,3 +130,13 @@ def test_reject_raw_keeps_original_text(spark):
     line = '2024-01-01 00:00:00 [ERROR] 9_{"msgs":[{"zeta":1,"alpha":2,"app_id":"prod"}]}'
     rej = logs.log_rejects(_lines(spark, line)).collect()
     assert [(r.reason, r.raw.replace(" ", "")) for r in rej] == [("missing_time", '{"zeta":1,"alpha":2,"app_id":"prod"}')]
+
+
+def test_absurd_times_are_rejected_not_fatal(spark):
+    # made-up messages with out-of-range times
+    line = ('2024-01-01 00:00:00 [ERROR] 1_{"msgs":[{"time":99999999999999999999,"app_id":"prod"},'
+            '{"time":"9999999999999999"},{"time":1e30},{"time":-5}]}')
+    df = _lines(spark, line)
+    rej = sorted((r.pos, r.reason) for r in logs.log_rejects(df).collect())
+    assert rej == [(0, "bad_time"), (1, "bad_time"), (2, "bad_time")]
+    assert [r.time for r in logs.clean_log(df).collect()] == ["1969-12-31 23:59:59"]
