@@ -109,7 +109,8 @@ def _typed_messages(df: DataFrame, tz: str, keep: list) -> DataFrame:
         F.when(kind.isin(*jsonv.INTEGER_KINDS) | digits, text.try_cast("bigint"))
         .when(is_number, F.floor(F.try_variant_get("_tv", "$", "double")).try_cast("bigint"))
     )
-    s3 = s2.select("*", usable_epoch_ms(ms).alias("_ms"), F.coalesce(is_number | digits, F.lit(False)).alias("_numeric"))
+    s3 = s2.select("*", ms.alias("_ms_raw"), F.coalesce(is_number | digits, F.lit(False)).alias("_numeric"))
+    s3 = s3.select("*", usable_epoch_ms(F.col("_ms_raw")).alias("_ms"))
     long_extra = F.length("_xj") > 2
     reason = (
         F.when(~F.col("_obj"), F.lit("bad_json"))
