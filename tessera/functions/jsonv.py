@@ -50,16 +50,6 @@ def json_text_or_empty(v: Column, path: str) -> Column:
     return F.coalesce(json_text(v, path), F.lit(""))
 
 
-def integral_text(v: Column) -> Column:
-    """Digits of a JSON integer, or of a string made only of digits; NULL otherwise."""
-    kind = json_kind(v)
-    as_text = F.try_variant_get(v, "$", "string")
-    return (
-        F.when(kind.isin(*INTEGER_KINDS) | kind.startswith("DECIMAL"), as_text)
-        .when((kind == "STRING") & as_text.rlike(r"^[0-9]+$"), as_text)
-    )
-
-
 def is_number_or_digits(v: Column) -> Column:
     """True for any JSON number, or a string of digits."""
     kind = json_kind(v)

@@ -36,11 +36,6 @@ def epoch_ms_to_text(ms: Column, tz: str = "UTC", fmt: str = "yyyy-MM-dd HH:mm:s
     return F.date_format(epoch_ms_to_local(ms, tz), fmt)
 
 
-def instant_to_text(ts: Column, tz: str = "UTC", fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """A TIMESTAMP shown as wall-clock text in ``tz``."""
-    return epoch_ms_to_text(F.unix_millis(ts), tz, fmt)
-
-
 def text_to_instant(text: Column, fmt: str, tz: str = "UTC") -> Column:
     """Parse wall-clock text in ``tz`` into a TIMESTAMP; NULL if it does not parse."""
     return F.try_to_timestamp(F.concat(text, F.lit("|" + tz)), F.lit(fmt + "|VV"))

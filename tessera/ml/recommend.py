@@ -85,11 +85,6 @@ def top_k(model: ALSModel, dictionary: DataFrame, k: int = 5, users: DataFrame |
     return out.join(dictionary, "code").drop("code")
 
 
-def factor_table(model: ALSModel, which: str = "item") -> DataFrame:
-    """``id`` and ``features`` (array<float>) of user or item factors."""
-    return model.itemFactors if which == "item" else model.userFactors
-
-
 def cosine_to_one(factors: DataFrame, target: DataFrame, id_col: str = "id") -> DataFrame:
     """Cosine of one row's factor vector with every row's (itself included).
 

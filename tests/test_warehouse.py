@@ -77,3 +77,20 @@ def test_compaction_keeps_rows_and_file_cap(spark, tmp_path):
     total = sum(os.path.getsize(os.path.join(r, f)) for r, _, fs in os.walk(dst) for f in fs)
     assert sum(r.size for r in inv) == total
     assert any(os.path.basename(r.path).startswith(("_", ".")) for r in inv)
+
+
+def test_read_daily_lines_skips_missing_day(spark, tmp_path):
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    (folder / "app.log.2026-03-01").write_text("a\nb\n")
+    got = text.read_daily_lines(spark, str(folder), "app.log.", "2026-03-01").collect()
+    assert sorted(r.value for r in got) == ["a", "b"] and all(r.path.endswith("2026-03-01") for r in got)
+    assert text.read_daily_lines(spark, str(folder), "app.log.", "2026-03-02").count() == 0
+
+
+def test_purge_by_table_keeps_nulls_and_duplicates(spark):
+    from tessera.operators import relational
+    users = spark.createDataFrame([(1, "a"), (1, "a"), (2, None), (3, "b")], "user_id long, app_user_id string")
+    drop = spark.createDataFrame([("b",), ("zz",), ("b",)], "v string")
+    out = sorted((r.user_id, r.app_user_id) for r in relational.purge_rows_by_table(users, "app_user_id", drop).collect())
+    assert out == [(1, "a"), (1, "a"), (2, None)]
