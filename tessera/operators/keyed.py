@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_prefix_salt
+from tessera.operators.relational import BROADCAST_MAX_ROWS
 
 CELL_COLUMNS = ("rowkey", "family", "qualifier", "value")
 # Click columns stored under other qualifier names in the keyed layout.
@@ -158,7 +159,9 @@ def scan_page(cells: DataFrame, pattern: str, n: int, start: str | None = None,
     if n <= 0:
         return matched
     keys = matched.select("rowkey").distinct().orderBy("rowkey").limit(n)
-    return matched.join(F.broadcast(keys), "rowkey", "left_semi")
+    # At most n keys: broadcast them while n is within the broadcast bound.
+    keys = F.broadcast(keys) if n <= BROADCAST_MAX_ROWS else keys
+    return matched.join(keys, "rowkey", "left_semi")
 
 
 def last_row(cells: DataFrame, pattern: str) -> DataFrame:
