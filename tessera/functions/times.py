@@ -32,8 +32,20 @@ def epoch_ms_to_local(ms: Column, tz: str = "UTC") -> Column:
 
 
 def epoch_ms_to_text(ms: Column, tz: str = "UTC", fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Epoch milliseconds shown as wall-clock text in ``tz`` (sub-seconds cut)."""
-    return F.date_format(epoch_ms_to_local(ms, tz), fmt)
+    """Epoch milliseconds shown as wall-clock text in ``tz`` (sub-seconds cut).
+
+    The default pattern is assembled from the wall-clock fields, so no step
+    passes through the session time zone (``date_format`` would, and shifts
+    times inside a daylight-saving gap).
+    """
+    local = epoch_ms_to_local(ms, tz)
+    if fmt != "yyyy-MM-dd HH:mm:ss":
+        return F.date_format(local, fmt)
+    return F.when(local.isNotNull(), F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d",
+        F.year(local), F.month(local), F.dayofmonth(local),
+        F.hour(local), F.minute(local), F.floor(F.date_part(F.lit("SECOND"), local)).cast("int"),
+    ))
 
 
 def text_to_instant(text: Column, fmt: str, tz: str = "UTC") -> Column:
@@ -47,5 +59,10 @@ def local_date(ts: Column, tz: str = "UTC") -> Column:
 
 
 def ntz_as_utc(ts: Column) -> Column:
-    """A TIMESTAMP_NTZ wall-clock value read as UTC, as a TIMESTAMP instant."""
-    return F.timestamp_millis(F.timestamp_diff("MILLISECOND", F.expr(EPOCH_NTZ), ts))
+    """A TIMESTAMP_NTZ wall-clock value read as UTC, as a TIMESTAMP instant.
+
+    Built from the wall-clock fields with an explicit zone, so the session
+    time zone plays no part.
+    """
+    return F.make_timestamp(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts),
+                            F.date_part(F.lit("SECOND"), ts), F.lit("UTC"))

@@ -289,7 +289,7 @@ def messages_with_legacy_id(lines: DataFrame, tz: str = "UTC") -> DataFrame:
 
 def lookback(clicks: DataFrame, as_of: str, days: int, time_col: str = "time") -> DataFrame:
     """Clicks whose time falls on a date from ``as_of - days`` to ``as_of``."""
-    d = F.to_date(F.substring(F.col(time_col), 1, 10))
+    d = F.try_to_date(F.substring(F.col(time_col), 1, 10), "yyyy-MM-dd")
     start = F.date_sub(F.lit(as_of).cast("date"), days)
     return clicks.filter(d.between(start, F.lit(as_of).cast("date")))
 

@@ -140,3 +140,14 @@ def test_absurd_times_are_rejected_not_fatal(spark):
     rej = sorted((r.pos, r.reason) for r in logs.log_rejects(df).collect())
     assert rej == [(0, "bad_time"), (1, "bad_time"), (2, "bad_time")]
     assert [r.time for r in logs.clean_log(df).collect()] == ["1969-12-31 23:59:59"]
+
+
+def test_click_times_ignore_session_zone_and_dst(spark):
+    # 2026-03-08 02:30 UTC falls in New York's daylight-saving gap
+    line = '2026-03-08 02:30:00 [ERROR] 1_{"msgs":[{"time":1772937000000,"app_id":"prod"}]}'
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = [r.time for r in logs.clean_log(_lines(spark, line)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert out == ["2026-03-08 02:30:00"]
