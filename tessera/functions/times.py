@@ -31,14 +31,13 @@ def epoch_ms_to_local(ms: Column, tz: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
-def epoch_ms_to_text(ms: Column, tz: str = "UTC", fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Epoch milliseconds shown as wall-clock text in ``tz`` (sub-seconds cut).
+def local_to_text(local: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """A TIMESTAMP_NTZ wall-clock value as text.
 
     The default pattern is assembled from the wall-clock fields, so no step
     passes through the session time zone (``date_format`` would, and shifts
     times inside a daylight-saving gap).
     """
-    local = epoch_ms_to_local(ms, tz)
     if fmt != "yyyy-MM-dd HH:mm:ss":
         return F.date_format(local, fmt)
     return F.when(local.isNotNull(), F.format_string(
@@ -48,6 +47,11 @@ def epoch_ms_to_text(ms: Column, tz: str = "UTC", fmt: str = "yyyy-MM-dd HH:mm:s
     ))
 
 
+def epoch_ms_to_text(ms: Column, tz: str = "UTC", fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Epoch milliseconds shown as wall-clock text in ``tz`` (sub-seconds cut)."""
+    return local_to_text(epoch_ms_to_local(ms, tz), fmt)
+
+
 def text_to_instant(text: Column, fmt: str, tz: str = "UTC") -> Column:
     """Parse wall-clock text in ``tz`` into a TIMESTAMP; NULL if it does not parse."""
     return F.try_to_timestamp(F.concat(text, F.lit("|" + tz)), F.lit(fmt + "|VV"))

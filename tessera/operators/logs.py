@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions import jsonv
-from tessera.functions.times import epoch_ms_to_text, usable_epoch_ms
+from tessera.functions.times import epoch_ms_to_local, local_to_text, usable_epoch_ms
 
 # Message fields copied to the click table as text, in click-table order.
 MESSAGE_FIELDS = (
@@ -111,6 +111,7 @@ def _typed_messages(df: DataFrame, tz: str, keep: list) -> DataFrame:
     )
     s3 = s2.select("*", ms.alias("_ms_raw"), F.coalesce(is_number | digits, F.lit(False)).alias("_numeric"))
     s3 = s3.select("*", usable_epoch_ms(F.col("_ms_raw")).alias("_ms"))
+    s3 = s3.select("*", epoch_ms_to_local(F.col("_ms"), tz).alias("_local"))
     long_extra = F.length("_xj") > 2
     reason = (
         F.when(~F.col("_obj"), F.lit("bad_json"))
@@ -121,7 +122,7 @@ def _typed_messages(df: DataFrame, tz: str, keep: list) -> DataFrame:
     return s3.select(
         *keep,
         *[F.col(f) for f in MESSAGE_FIELDS if f != "time"],
-        F.coalesce(epoch_ms_to_text(F.col("_ms"), tz), F.lit("")).alias("time"),
+        F.coalesce(local_to_text(F.col("_local")), F.lit("")).alias("time"),
         F.when(long_extra, F.coalesce(F.col("_xid"), F.lit(""))).otherwise(F.lit("")).alias("extra_id"),
         "_extra_v",
         reason.alias("reason"),
