@@ -94,3 +94,15 @@ def test_purge_by_table_keeps_nulls_and_duplicates(spark):
     drop = spark.createDataFrame([("b",), ("zz",), ("b",)], "v string")
     out = sorted((r.user_id, r.app_user_id) for r in relational.purge_rows_by_table(users, "app_user_id", drop).collect())
     assert out == [(1, "a"), (1, "a"), (2, None)]
+
+
+def test_publish_stream_round_trip(spark, tmp_path):
+    from tessera.sources import messages
+    src, sink, cp = str(tmp_path / "src"), str(tmp_path / "bus"), str(tmp_path / "cp")
+    rows = [("u1", 1), ("u2", 2), ("u1", 3)]
+    spark.createDataFrame(rows, "user string, n long").write.parquet(src)
+    stream = spark.readStream.schema("user string, n long").parquet(src)
+    messages.publish_stream(stream, sink, "events", cp, key="user")
+    messages.publish_stream(spark.readStream.schema("user string, n long").parquet(src), sink, "events", cp, key="user")
+    got = messages.read_published(spark, sink, "events").collect()
+    assert sorted((m.key, json.loads(m.value)["n"]) for m in got) == [("u1", 1), ("u1", 3), ("u2", 2)]
