@@ -151,3 +151,12 @@ def test_click_times_ignore_session_zone_and_dst(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert out == ["2026-03-08 02:30:00"]
+
+
+def test_envelope_splits_at_first_marks_only(spark):
+    # made-up line whose referrer repeats both envelope marks
+    line = ('2024-01-01 00:00:09 [ERROR] 17_{"msgs":[{"app_user_id":"8","time":1704067207000,"app_id":"prod",'
+            '"referrer_url":"https://x.test/a [ERROR] b_{c","extra":{"id":69}}]}')
+    out = logs.clean_log(_lines(spark, line)).collect()
+    assert [(r.timestr, r.offsetNum, r.referrer_url, r.extra_id) for r in out] == [
+        ("2024-01-01 00:00:09", "17", "https://x.test/a [ERROR] b_{c", "69")]

@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, multiset
 from tessera.ml import recommend as rec
 from tessera.operators import relational
 from tessera.plans import ratings
@@ -87,3 +87,13 @@ def test_grids(spark, sf001):
         assert ex[(rank, 0.0001)] < ex[(rank, 1.0)]
     im = ratings.als_grid_implicit(spark, sf001).collect()
     assert len(im) == 12 and all(math.isfinite(r.mse) for r in im)
+
+
+def test_reloaded_factorisation_gives_same_top5(spark, sf001, tmp_path):
+    _, dictionary, _, model = ratings._fit(spark, sf001)
+    path = str(tmp_path / "model")
+    rec.save_model(model, dictionary, path)
+    loaded, loaded_dict = rec.load_model(spark, path)
+    a = multiset((r.user, r["rank"], r.movie_id) for r in rec.top_k(model, dictionary, 5).collect())
+    b = multiset((r.user, r["rank"], r.movie_id) for r in rec.top_k(loaded, loaded_dict, 5).collect())
+    assert a == b
