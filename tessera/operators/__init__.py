@@ -1,0 +1,2 @@
+"""Table-to-table jobs: log cleaning, relational reports, member cleaning,
+keyed-cell tables, review text and stored pages."""

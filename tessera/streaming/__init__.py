@@ -1,0 +1,2 @@
+"""Stream monitors and ingestion: session rules, device-risk tagging,
+replay-safe micro-batch sinks and ordered keyed state."""
