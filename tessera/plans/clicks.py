@@ -270,31 +270,38 @@ WHERE app_user_id IS NULL OR app_user_id NOT IN ('7777777', '10000003', '1000000
 """
 
 
+
+
+def rejects_sql(carry: str = "") -> str:
+    """Rejected records in SQL; ``carry`` names line-table columns to keep."""
+    return _REJECTS_TEMPLATE.format(c=carry)
+
+
 # Rejected lines and messages in SQL, with the same reasons in the same order.
-LOG_REJECTS_SQL = r"""
+_REJECTS_TEMPLATE = r"""
 WITH lines AS (
-  SELECT line FROM log_lines
+  SELECT {c}line FROM log_lines
   WHERE contains(line, '[ERROR]') AND contains(line, 'prod')
-    AND regexp_matches(line, '\{"msgs":.*\}\]\}')
+    AND regexp_matches(line, '\{{"msgs":.*\}}\]\}}')
 ), env AS (
-  SELECT line, strpos(line, ' [ERROR] ') AS at_pos, substr(line, strpos(line, ' [ERROR] ') + 9) AS rest
+  SELECT {c}line, strpos(line, ' [ERROR] ') AS at_pos, substr(line, strpos(line, ' [ERROR] ') + 9) AS rest
   FROM lines
 ), env2 AS (
-  SELECT CASE WHEN at_pos > 0 AND strpos(rest, '_{') > 0 THEN substr(rest, 1, strpos(rest, '_{') - 1) END AS offsetNum,
-         CASE WHEN at_pos > 0 AND strpos(rest, '_{') > 0 THEN substr(rest, strpos(rest, '_{') + 1) END AS payload
+  SELECT {c}CASE WHEN at_pos > 0 AND strpos(rest, '_{{') > 0 THEN substr(rest, 1, strpos(rest, '_{{') - 1) END AS offsetNum,
+         CASE WHEN at_pos > 0 AND strpos(rest, '_{{') > 0 THEN substr(rest, strpos(rest, '_{{') + 1) END AS payload
   FROM env
 ), checked AS (
-  SELECT offsetNum, payload,
+  SELECT {c}offsetNum, payload,
     coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT'
                   AND coalesce(json_type(payload, '$.msgs') = 'ARRAY', false) END, false) AS valid_obj
   FROM env2
 ), checked2 AS (
-  SELECT offsetNum, payload,
+  SELECT {c}offsetNum, payload,
     CASE WHEN valid_obj THEN json_array_length(payload, '$.msgs') > 0 ELSE false END AS ok
   FROM checked
 ), elems AS (
-  SELECT offsetNum, pos, json_extract(msgs, '$[' || pos || ']') AS e
-  FROM (SELECT offsetNum, json_extract(payload, '$.msgs') AS msgs,
+  SELECT {c}offsetNum, pos, json_extract(msgs, '$[' || pos || ']') AS e
+  FROM (SELECT {c}offsetNum, json_extract(payload, '$.msgs') AS msgs,
                unnest(range(CAST(json_array_length(payload, '$.msgs') AS BIGINT))) AS pos FROM checked2 WHERE ok)
 ), typed AS (
   SELECT *, json_type(e) AS ek, json_type(e, '$.time') AS tk, json_extract_string(e, '$.time') AS tt,
@@ -308,7 +315,7 @@ WITH lines AS (
                  WHEN tk = 'VARCHAR' AND regexp_full_match(tt, '[0-9]+') THEN TRY_CAST(tt AS BIGINT) END AS ms
   FROM typed
 ), reasons AS (
-  SELECT offsetNum, CAST(pos AS INTEGER) AS pos, CAST(e AS VARCHAR) AS raw,
+  SELECT {c}offsetNum, CAST(pos AS INTEGER) AS pos, CAST(e AS VARCHAR) AS raw,
     CASE WHEN ek <> 'OBJECT' THEN 'bad_json'
          WHEN tk IS NULL OR tk = 'NULL' THEN 'missing_time'
          WHEN NOT (tk IN ('BIGINT', 'UBIGINT', 'DOUBLE') OR (tk = 'VARCHAR' AND regexp_full_match(tt, '[0-9]+')))
@@ -316,7 +323,15 @@ WITH lines AS (
          WHEN length(xj) > 2 AND xk <> 'OBJECT' THEN 'bad_extra' END AS reason
   FROM timed
 )
-SELECT offsetNum, CAST(NULL AS INTEGER) AS pos, 'bad_json' AS reason, payload AS raw FROM checked2 WHERE NOT ok
+SELECT {c}offsetNum, CAST(NULL AS INTEGER) AS pos, 'bad_json' AS reason, payload AS raw FROM checked2 WHERE NOT ok
 UNION ALL
-SELECT offsetNum, pos, reason, raw FROM reasons WHERE reason IS NOT NULL
+SELECT {c}offsetNum, pos, reason, raw FROM reasons WHERE reason IS NOT NULL
+"""
+
+LOG_REJECTS_SQL = rejects_sql()
+
+REJECT_REASON_COUNTS_SQL = f"""
+SELECT TRY_CAST(regexp_extract(path, '\\.([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})$', 1) AS DATE) AS dt,
+       reason, count(*) AS rejects
+FROM ({rejects_sql('path, ')}) GROUP BY 1, 2
 """

@@ -8,6 +8,7 @@ from tessera.plans import clicks
 ORACLES = [
     (clicks.log_clean, clicks.LOG_CLEAN_SQL),
     (clicks.log_rejects, clicks.LOG_REJECTS_SQL),
+    (clicks.reject_reason_counts, clicks.REJECT_REASON_COUNTS_SQL),
     (clicks.extra_id_counts, clicks.EXTRA_ID_COUNTS_SQL),
     (clicks.lookback_clicks, clicks.LOOKBACK_CLICKS_SQL),
     (clicks.sql_over_views, clicks.CLICKS_PER_DAY_PLATFORM_SQL),
