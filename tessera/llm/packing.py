@@ -10,9 +10,9 @@ Each pattern found is used as often as its lengths are available.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,40 +24,52 @@ from tessera.llm.texts import map_texts, store, text_slices
 
 CAPACITY = 2048
 END_ID = 0
-#: Words whose ids a worker remembers.
-_CACHE_WORDS = 600_000
+#: Text chunks whose ids a worker remembers, and the longest of them.
+_CACHE_CHUNKS, _CACHE_CHARS = 400_000, 48
+_MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 
-_LOWER = str.maketrans({**{chr(c): chr(c + 32) for c in range(65, 91)}, "\n": " ", "\t": " ", "\r": " "})
-_WORD_ENDS = re.compile(r"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])")
 
-
-class WordIds(dict):
+class ChunkIds(dict):
     """Token ids of text chunks as little-endian 32-bit bytes, remembered per worker.
 
-    Holds for tokenizers that lower-case, drop white space and never join
-    characters across white space or between an ASCII letter and a following
-    ASCII punctuation mark other than an apostrophe.
+    Holds for vocabularies of ``tokenizers`` that lower-case, drop white space and
+    split letters from marks, so that chunks between blanks are independent.
+    Words of Latin letters go straight to the vocabulary's merges; all other
+    chunks take the tokenizer's full path.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        split = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        plain = {c: self.tokenizer.normalizer.normalize_str(chr(c)) for c in range(0x250) if chr(c).isalpha()}
+        self.letters = {c: split.pre_tokenize_str(x)[0][0] for c, x in plain.items() if len(x) == 1 and x.isalpha()}
         self[""] = b""
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        chunks = [_WORD_ENDS.sub(" ", t.translate(_LOWER)).split(" ") if t else [] for t in texts]
-        new = list(set().union(*chunks).difference(self))
-        if len(self) + len(new) > _CACHE_WORDS:
+    def __missing__(self, chunk: str) -> bytes:
+        word = chunk.rstrip(_MARKS)
+        if word and len(word) < len(chunk) and word.isalpha():
+            ids = self[word] + self[chunk[len(word):]]
+        elif chunk.isalpha() and (chunk.isascii() or self.letters.keys() >= set(map(ord, chunk))):
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self.merge(chunk.translate(self.letters))])
+        else:
+            ids = np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(chunk) <= _CACHE_CHARS:
+            self[chunk] = ids
+        return ids
+
+    def encode(self, text: str | None) -> bytes:
+        if len(self) > _CACHE_CHUNKS:
+            # common words come early in any text, so the oldest entries are worth most
+            oldest = list(islice(self.items(), _CACHE_CHUNKS // 2))
             self.clear()
-            self[""] = b""
-            new = list(set().union(*chunks).difference(self))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[word] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, words)) for words in chunks]
+            self.update(oldest)
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").replace("\t", " ").split(" "))) if text else b""
 
 
-_WORKER: dict[str, WordIds] = {}
+_WORKER: dict[str, ChunkIds] = {}
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
@@ -72,11 +84,11 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WORKER.get(tokenizer) or _WORKER.setdefault(tokenizer, WordIds(tokenizer))
+        chunks = _WORKER.get(tokenizer) or _WORKER.setdefault(tokenizer, ChunkIds(tokenizer))
         task, used = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for part in text_slices(batches):
             at, number, starts, sizes, sums, ranks, ids = [], [], [], [], [], [], []
-            for i, line in enumerate(words.encode(part.column("text").to_pylist())):
+            for i, line in enumerate(map(chunks.encode, part.column("text").to_pylist())):
                 line += end
                 for n, low in enumerate(range(0, len(line), 4 * capacity)):
                     piece = line[low:low + 4 * capacity]
