@@ -25,7 +25,7 @@ from tessera.llm.texts import map_texts, store, text_slices
 DEPTH = 5
 #: Places of the node table that scoring tasks hold in memory, 16 bytes each.
 #: Where two nodes want one place, the one seen more often has it.
-TABLE_BITS = 22
+TABLE_BITS = 21
 #: Words with at least one in so many of all tokens are counted in the scoring
 #: task; they are at most so many.  The counts of all others are joined.
 COMMON_SHARE = 1 << 18
@@ -182,8 +182,8 @@ def collect_tree(nodes: DataFrame, depth: int, bits: int = TABLE_BITS) -> Contex
 
     placed = map_texts(nodes, run, "key long, n long, one float, own float, place long")
     best = placed.groupBy("place").agg(F.max(F.struct("n", "key", "one", "own")).alias("x"))
-    table = best.select("place", "x.key", "x.one", "x.own").toArrow()
-    at = table.column("place").to_numpy()
+    table = best.select("x.key", "x.one", "x.own").toArrow()
+    at = _place(table.column("key").to_numpy(), bits)
     keys, one, own = np.full(size, -1, np.int64), np.full(size, 0.5, np.float32), np.ones(size, np.float32)
     for array, name in ((keys, "key"), (one, "one"), (own, "own")):
         array[at] = table.column(name).to_numpy()
