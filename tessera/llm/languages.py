@@ -104,7 +104,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang",
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for part in text_slices(batches):
+        for part in text_slices(batches, budget=1 << 20):
             names = part.column("lang").to_pylist()
             order = {name: i for i, name in enumerate(dict.fromkeys(names))}
             rows = np.fromiter((order[name] for name in names), np.int64, len(names))
@@ -146,7 +146,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_i
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, budget=1 << 20):
             names, scores = _predict(part.column("text").to_pylist(), model)
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(names), pa.array(scores)],
                                              ["doc_id", "lang_pred", "score"])
@@ -158,7 +158,7 @@ def detect_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_i
 def keep_languages(docs: DataFrame, model: LanguageModel, min_score: float, text: str = "text") -> DataFrame:
     """The documents whose language is known with at least ``min_score``, all columns as they were."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, text):
+        for part in text_slices(batches, text, 1 << 20):
             names, scores = _predict(part.column(text).to_pylist(), model)
             known = np.array([name != UNDETERMINED for name in names], bool)
             yield part.filter(pa.array(known & (scores >= min_score)))
