@@ -22,6 +22,16 @@ def parse_json_or_null(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def quote_numbers(text: Column) -> Column:
+    """JSON text with every number as a string, so that 12.50 and 1e3 keep their written form.
+
+    Each match starts where the last one ended and takes whole strings and other
+    text up to a number, then the number.
+    """
+    between = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    return F.regexp_replace(text, between + r"(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
+
+
 def json_path(v: Column, path: str) -> Column:
     """Variant at ``path``; NULL when absent (JSON null stays a variant null)."""
     return F.try_variant_get(v, path, "variant")

@@ -16,10 +16,10 @@ from tessera.operators.relational import attach_totals
 log = logging.getLogger(__name__)
 
 
-def sentiment_pipeline(num_features: int = 500_000, smoothing: float = 1.0) -> Pipeline:
+def sentiment_pipeline(num_features: int, smoothing: float = 1.0) -> Pipeline:
     """Hashed term counts, IDF weights (fitted on the training rows) and naive Bayes.
 
-    Vectors stay sparse end to end; 500,000 slots are never densified.
+    Vectors stay sparse end to end.
     """
     return Pipeline(stages=[
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
@@ -29,15 +29,20 @@ def sentiment_pipeline(num_features: int = 500_000, smoothing: float = 1.0) -> P
 
 
 def train_and_score(rows: DataFrame, key: str = "review_id", seed: int = 7, train_share: float = 0.7,
-                    num_features: int = 500_000) -> DataFrame:
+                    num_features: int | None = None) -> DataFrame:
     """Split by a seeded key hash, fit on the training part, score the rest.
 
-    Returns test rows with ``label``, ``prediction`` and the test
+    Without ``num_features`` the terms get at least twice as many slots as the
+    training rows have distinct tokens: few collisions, and no empty slots
+    whose smoothing would drown the counts.  Returns test rows with ``label``, ``prediction`` and the test
     ``accuracy`` (same on every row).
     """
     frac = hash_fraction(seed, F.col(key))
     train = rows.filter(frac < train_share)
     test = rows.filter(frac >= train_share)
+    if num_features is None:
+        tokens = train.select(F.explode("tokens").alias("t")).distinct().count()
+        num_features = 1 << max(2 * tokens - 1, 1).bit_length()
     model = sentiment_pipeline(num_features).fit(train)
     pred = model.transform(test).select(key, "label", "prediction")
     acc = pred.agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))

@@ -20,13 +20,15 @@ log = logging.getLogger(__name__)
 def usable_vectors(df: DataFrame, col: str = "embedding") -> DataFrame:
     """Rows whose vector is non-null and of the most common length.
 
-    The length histogram is a grouped count; the winning length (ties to the
-    smaller) is a one-row table joined back by broadcast.
+    Vectors with a null component are not usable.  The length histogram is a
+    grouped count over all non-null vectors; the winning length (ties to the
+    greater) is a one-row table joined back by broadcast.
     """
     sized = df.filter(F.col(col).isNotNull()).withColumn("_len", F.size(col))
     top = (sized.groupBy("_len").agg(F.count(F.lit(1)).alias("_n"))
-           .orderBy(F.col("_n").desc(), F.col("_len").asc()).limit(1).select("_len"))
-    return sized.join(F.broadcast(top), "_len").drop("_len")
+           .orderBy(F.col("_n").desc(), F.col("_len").desc()).limit(1).select("_len"))
+    whole = sized.filter(~F.exists(col, lambda x: x.isNull()))
+    return whole.join(F.broadcast(top), "_len").drop("_len")
 
 
 def binary_rows(df: DataFrame, key: str = "vec_id", seed: int = 11, train_share: float = 0.6) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_prefix_salt
-from tessera.operators.relational import BROADCAST_MAX_ROWS
 
 CELL_COLUMNS = ("rowkey", "family", "qualifier", "value")
 # Click columns stored under other qualifier names in the keyed layout.
@@ -159,8 +158,6 @@ def scan_page(cells: DataFrame, pattern: str, n: int, start: str | None = None,
     if n <= 0:
         return matched
     keys = matched.select("rowkey").distinct().orderBy("rowkey").limit(n)
-    # At most n keys: broadcast them while n is within the broadcast bound.
-    keys = F.broadcast(keys) if n <= BROADCAST_MAX_ROWS else keys
     return matched.join(keys, "rowkey", "left_semi")
 
 
@@ -215,7 +212,7 @@ def archive_rejects(rejects: DataFrame, as_of: str) -> DataFrame:
     rec = F.struct("offsetNum", "pos", "reason", "raw")
     keyed = rejects.select(
         F.sha2(F.to_json(F.struct("offsetNum", "pos", "raw")), 256).alias("rowkey"),
-        F.to_json(rec).alias("wrong_value"),
+        F.to_json(rec, {"ignoreNullFields": "false"}).alias("wrong_value"),
     ).distinct()
     keyed = keyed.withColumn("date", F.lit(as_of))
     return unpivot_cells(keyed, "rowkey", "info", ["wrong_value", "date"])

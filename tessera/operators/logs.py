@@ -36,6 +36,7 @@ REJECT_REASONS = ("bad_json", "missing_time", "bad_time", "bad_extra")
 
 ENVELOPE_MARK = " [ERROR] "
 PAYLOAD_MARK = "_{"
+_PAYLOAD_END = "end of payload"
 MSGS_PATTERN = r'\{"msgs":.*\}\]\}'
 
 
@@ -71,14 +72,19 @@ def with_envelope(lines: DataFrame, col: str = "line") -> DataFrame:
 def _msgs_of(payload: Column) -> Column:
     """The ``msgs`` array of a payload as array<variant>; NULL when the
     payload is not a JSON object holding a non-empty array."""
-    # The parser stops after the first complete value; wrapping the payload
-    # in brackets makes trailing text either a parse error or a second item.
-    wrapped = jsonv.parse_json_or_null(F.concat(F.lit("["), payload, F.lit("]")))
+    # The parser stops after the first complete value.  In an array with an end
+    # mark behind the payload, any trailing text moves or hides the mark.
+    wrapped = jsonv.parse_json_or_null(F.concat(F.lit("["), payload, F.lit(f', "{_PAYLOAD_END}"]')))
     arr = F.try_variant_get(wrapped, "$[0].msgs", "array<variant>")
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    single = F.try_variant_get(wrapped, "$[1]", "string") == _PAYLOAD_END
     return F.when(single & (F.size(arr) > 0), arr)
 
 
+def _texts_of(payload: Column) -> Column:
+    """The original JSON text of each element of ``msgs``."""
+    return F.from_json(payload, "msgs array<string>").getField("msgs")
+
+
 def _typed_messages(df: DataFrame, tz: str, keep: list) -> DataFrame:
     """Message columns from the exploded variant ``_e``, computed in stages.
 
@@ -135,25 +141,27 @@ def classified_messages(lines: DataFrame, tz: str = "UTC", keep: tuple = ()) ->
     Lines whose payload is unusable give one row with ``pos`` NULL and reason
     ``bad_json``.  Columns: ``keep``, timestr, offsetNum, pos, the click
     columns, reason (NULL for good messages), raw (text of a rejected record)
-    and ``_payload``/``_e`` for later projections.
+    and ``_text``/``_e``, the message as written and as parsed, for later
+    projections; ``_text`` is the whole payload for an unusable line.
     """
     env = with_envelope(line_filter(lines))
-    staged = env.select(
-        *keep, "timestr", "offsetNum", F.col("payload").alias("_payload"),
-        _msgs_of(F.col("payload")).alias("_msgs"),
-    )
+    payload = F.col("payload")
+    parts = F.arrays_zip(_msgs_of(payload).alias("e"), _texts_of(payload).alias("text"))
+    staged = env.select(*keep, "timestr", "offsetNum", payload, parts.alias("_parts"))
     exploded = staged.select(
-        *keep, "timestr", "offsetNum", "_payload",
-        F.posexplode_outer("_msgs").alias("pos", "_e"),
-    )
-    carry = [*keep, "timestr", "offsetNum", "pos", "_payload", "_e"]
+        *keep, "timestr", "offsetNum",
+        F.when(F.col("_parts").isNull(), payload).alias("_unusable"),
+        F.posexplode_outer("_parts").alias("pos", "_m"),
+    ).select(*keep, "timestr", "offsetNum", "pos", F.col("_m.e").alias("_e"),
+             F.coalesce("_unusable", "_m.text").alias("_text"))
+    carry = [*keep, "timestr", "offsetNum", "pos", "_text", "_e"]
     out = _typed_messages(exploded, tz, carry)
     line_bad = F.col("pos").isNull()
     return out.select(
         *keep, "timestr", "offsetNum", "pos",
         *[F.col(c) for c in MESSAGE_FIELDS], "extra_id",
         F.when(line_bad, F.lit("bad_json")).otherwise(F.col("reason")).alias("reason"),
-        "_payload", "_e", "_extra_v",
+        "_text", "_e", "_extra_v",
     )
 
 
@@ -180,11 +188,9 @@ def rejects_of(msgs: DataFrame, keep: tuple = ()) -> DataFrame:
     rejected rows.
     """
     bad = msgs.filter(F.col("reason").isNotNull())
-    originals = F.from_json(F.col("_payload"), "msgs array<string>").getField("msgs")
     kind = jsonv.json_kind(F.col("_e"))
-    element = F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.get(originals, F.col("pos"))) \
-        .otherwise(F.to_json(F.col("_e")))
-    raw = F.when(F.col("pos").isNull(), F.col("_payload")).otherwise(F.coalesce(element, F.to_json(F.col("_e"))))
+    element = F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.col("_text")).otherwise(F.to_json(F.col("_e")))
+    raw = F.when(F.col("pos").isNull(), F.col("_text")).otherwise(F.coalesce(element, F.to_json(F.col("_e"))))
     return bad.select(*keep, "offsetNum", F.col("pos").cast("int").alias("pos"), "reason", raw.alias("raw"))
 
 
@@ -200,13 +206,11 @@ def route_warehouse(lines: DataFrame, tz: str = "UTC") -> DataFrame:
     original text (``from_json`` into strings copies the structure as written).
     """
     msgs = classified_messages(lines, tz).filter(F.col("reason").isNull())
-    originals = F.from_json(F.col("_payload"), "msgs array<string>").getField("msgs")
-    original = F.get(originals, F.col("pos"))
     kind = jsonv.json_kind(F.col("_extra_v"))
     extra = (
         F.when(jsonv.is_json_null(F.col("_extra_v")), F.lit(""))
         .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"),
-              F.get_json_object(original, "$.extra"))
+              F.get_json_object("_text", "$.extra"))
         .otherwise(F.to_json(F.col("_extra_v")))
     )
     return msgs.select(*CLICK_COLUMNS[:-1], F.coalesce(extra, F.lit("")).alias("extra"))
@@ -230,7 +234,8 @@ def extract_embedded(lines: DataFrame, tz: str = "UTC", col: str = "line") -> Da
     staged = lines.filter(c.contains("prod")).select(
         _msgs_of(F.when(found != "", found)).alias("_msgs")
     )
-    exploded = staged.select(F.posexplode("_msgs").alias("pos", "_e"))
+    # the outer form keeps Spark from testing the array's size in a filter that parses once more
+    exploded = staged.select(F.posexplode_outer("_msgs").alias("pos", "_e")).filter("pos is not null")
     out = _typed_messages(exploded, tz, [])
     return out.filter(F.col("reason").isNull()).select(*MESSAGE_FIELDS, "extra_id")
 
@@ -242,10 +247,10 @@ def stream_filter_raw(lines: DataFrame, col: str = "line") -> DataFrame:
     counted line gives one row.  Works on batch and streaming DataFrames.
     """
     env = with_envelope(line_filter(lines, tokens=("[ERROR]", "prod", "H5"), col=col), col)
-    staged = env.select(_msgs_of(F.col("payload")).alias("_msgs"))
-    e = F.col("_e")
-    out = staged.select(F.posexplode("_msgs").alias("pos", "_e")).filter(jsonv.is_object(e))
-    return out.select(*[jsonv.json_text_or_empty(e, f"$.{f}").alias(f) for f in MESSAGE_FIELDS])
+    staged = env.select(F.arrays_zip(_msgs_of(F.col("payload")).alias("e"), _texts_of(jsonv.quote_numbers(F.col("payload"))).alias("text")).alias("_m"))
+    out = staged.select(F.posexplode_outer("_m").alias("pos", "m")).filter("pos is not null").filter(jsonv.is_object(F.col("m.e")))
+    fields = out.select(F.from_json("m.text", ", ".join(f"`{f}` string" for f in MESSAGE_FIELDS)).alias("f"))
+    return fields.select(*[F.coalesce(F.col("f")[f], F.lit("")).alias(f) for f in MESSAGE_FIELDS])
 
 
 def backfill_user_id(msgs: DataFrame, app_users: DataFrame) -> DataFrame:

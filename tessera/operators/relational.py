@@ -5,22 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Dimension tables at or below this many rows are broadcast; larger ones are
-# joined by shuffle.  The row count is measured, not assumed.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
-
-    The check counts the table (one cheap job over a dimension); above the
-    bound the caller's join falls back to Spark's own choice (sort-merge with
-    adaptive skew handling).
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def attach_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate ``totals`` to every row of ``df``.
 
@@ -95,14 +79,7 @@ def daily_unique_users(visits: DataFrame, ts: str = "ts", user: str = "user_id")
         visits.filter(F.col(ts).isNotNull())
         .select(F.to_date(ts).alias("day"), F.col(user))
     )
-    per_day = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("_rows"))
-    distinct = (
-        pairs.filter(F.col(user).isNotNull()).groupBy("day", user).agg(F.lit(1).alias("_x"))
-        .groupBy("day").agg(F.count(F.lit(1)).alias("users"))
-    )
-    return per_day.join(distinct, "day", "left").select(
-        "day", F.coalesce("users", F.lit(0)).cast("bigint").alias("users")
-    )
+    return pairs.distinct().groupBy("day").agg(F.count(user).alias("users"))
 
 
 def word_count(texts: DataFrame, col: str = "text", sep: str = " ") -> DataFrame:
@@ -163,7 +140,7 @@ def encode_ids(df: DataFrame, col: str, code: str = "code", buckets: int = ID_BU
 def lookup_titles(df: DataFrame, dim: DataFrame, key: str, title: str = "title",
                   default: str | None = "") -> DataFrame:
     """One title per key from a dimension; unknown keys give ``default``."""
-    d = small_side(dim.select(key, title).dropDuplicates([key]))
+    d = dim.select(key, title).dropDuplicates([key])
     out = df.join(d, key, "left")
     if default is not None:
         out = out.withColumn(title, F.coalesce(F.col(title), F.lit(default)))
@@ -197,4 +174,4 @@ def distinct_titles_of(ratings: DataFrame, users: list, dim: DataFrame,
                        user: str = "user", key: str = "movie_id", title: str = "title") -> DataFrame:
     """Distinct (user, title) rated by the chosen users; unknown ids drop out."""
     chosen = ratings.filter(F.col(user).isin(*users)).select(user, key)
-    return chosen.join(small_side(dim.select(key, title)), key, "inner").select(user, title).distinct()
+    return chosen.join(dim.select(key, title), key, "inner").select(user, title).distinct()

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.times import ntz_as_utc
 from tessera.operators import logs
 from tessera.operators.relational import purge_rows
 from tessera.session import new_path
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
@@ -31,9 +32,22 @@ def log_rejects(spark: SparkSession, base: str) -> DataFrame:
     return logs.log_rejects(_lines(spark, base))
 
 
+def hourly_active_users(spark: SparkSession, base: str) -> DataFrame:
+    """Clicks and distinct logged-in users per UTC hour and platform, with the hours missing before."""
+    start = ntz_as_utc(F.to_timestamp_ntz(F.concat(F.substring("time", 1, 13), F.lit(":00:00"))))
+    per_user = logs.clean_log(_lines(spark, base)).groupBy(start.alias("hour"), "fromtype", "app_user_id").agg(
+        F.count("*").alias("n"))
+    hours = per_user.groupBy("hour", "fromtype").agg(
+        F.sum("n").alias("clicks"), F.count_if(F.col("app_user_id") != "").alias("users"))
+    # one row per hour and platform is left, so the window is small
+    before = F.lag("hour").over(Window.partitionBy("fromtype").orderBy("hour"))
+    gap = F.expr("bigint((unix_seconds(hour) - unix_seconds(before)) / 3600) - 1")
+    return hours.withColumn("before", before).withColumn("gap_hours", gap).drop("before")
+
+
 def extra_id_counts(spark: SparkSession, base: str) -> DataFrame:
     """Clicks per logged-in app user and item (extra id)."""
-    return logs.extra_id_counts(logs.clean_log(spread(_lines(spark, base))))
+    return logs.extra_id_counts(logs.clean_log(_lines(spark, base)))
 
 
 def log_extract_embedded(spark: SparkSession, base: str) -> DataFrame:
@@ -193,6 +207,14 @@ SELECT timestr, offsetNum, app_user_id, vid, time, fromtype, url, referrer_url,
 FROM ({CLICKS_WITH_POSITION_SQL})
 """
 
+HOURLY_ACTIVE_USERS_SQL = f"""
+WITH hours AS (
+    SELECT date_trunc('hour', CAST(time AS TIMESTAMP)) AS hour, fromtype, count(*) AS clicks,
+           count(DISTINCT nullif(app_user_id, '')) AS users
+    FROM ({LOG_CLEAN_SQL}) GROUP BY ALL)
+SELECT *, date_diff('hour', lag(hour) OVER (PARTITION BY fromtype ORDER BY hour), hour) - 1 AS gap_hours FROM hours
+"""
+
 EXTRA_ID_COUNTS_SQL = f"""
 WITH clicks AS ({LOG_CLEAN_SQL})
 SELECT app_user_id, extra_id, count(*) AS count

@@ -49,7 +49,7 @@ def rating_id_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def ratings_with_movies(spark: SparkSession, base: str) -> DataFrame:
     """Every prepared rating with its movie's title and score (NULLs if unknown)."""
-    movies = relational.small_side(_movies(spark, base).select("movie_id", "title", "score"))
+    movies = _movies(spark, base).select("movie_id", "title", "score")
     return relational.left_join_padded(_ratings(spark, base), movies, "movie_id").select(
         "user", "movie_id", "rating", "title", "score")
 

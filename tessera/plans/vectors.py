@@ -1,4 +1,4 @@
-"""Vector model jobs over ``embeddings``, and frequent event sets over the clicks."""
+"""Vector model jobs over ``sample_vectors`` and ``embeddings``, and frequent event sets over the clicks."""
 
 from __future__ import annotations
 
@@ -7,26 +7,30 @@ from pyspark.sql import functions as F
 
 from tessera.ml import vectors
 from tessera.operators import logs
-from tessera.sources.tables import read_table, spread
+from tessera.sources.tables import read_table
 
 
 def _embeddings(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "embeddings")
 
 
+def _labelled(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "sample_vectors")
+
+
 def tree_classify(spark: SparkSession, base: str) -> DataFrame:
     """Two-class Gini tree (depth 5, 32 bins) with test error."""
-    return vectors.tree_classify(vectors.binary_rows(_embeddings(spark, base)))
+    return vectors.tree_classify(vectors.binary_rows(_labelled(spark, base)))
 
 
 def naive_bayes_classify(spark: SparkSession, base: str) -> DataFrame:
     """Multinomial naive Bayes on bucketed components, with test accuracy."""
-    return vectors.naive_bayes_classify(_embeddings(spark, base))
+    return vectors.naive_bayes_classify(_labelled(spark, base))
 
 
 def svm_classify(spark: SparkSession, base: str) -> DataFrame:
     """Linear SVM (100 iterations) with margins and test accuracy."""
-    return vectors.svm_classify(vectors.binary_rows(_embeddings(spark, base)))
+    return vectors.svm_classify(vectors.binary_rows(_labelled(spark, base)))
 
 
 def kmeans_cluster(spark: SparkSession, base: str) -> DataFrame:
@@ -44,5 +48,5 @@ def event_baskets(clicks: DataFrame) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, base: str) -> DataFrame:
     """Event sets done by at least 40% of user-days, with their counts."""
-    clicks = logs.clean_log(spread(read_table(spark, base, "log_lines")))
+    clicks = logs.clean_log(read_table(spark, base, "log_lines"))
     return vectors.frequent_itemsets(event_baskets(clicks), min_support=0.4)

@@ -22,6 +22,13 @@ def publish_partitions(df: DataFrame, path: str, partition_by) -> None:
      .partitionBy(*partition_by).parquet(path))
 
 
+def empty_partitions(like: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the partitions ``column=value`` by empty ones with the other columns of ``like``."""
+    none = like.drop(column).limit(0)
+    for value in values:
+        none.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
 def append_increment(delta: DataFrame, master_path: str) -> None:
     """Append a run's rows to a cumulative dataset, keeping duplicates."""
     delta.write.mode("append").parquet(master_path)

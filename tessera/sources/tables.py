@@ -23,17 +23,3 @@ def as_utc_instants(df: DataFrame) -> DataFrame:
     """Timestamp columns without a zone read as UTC instants."""
     ntz = [f.name for f in df.schema.fields if isinstance(f.dataType, T.TimestampNTZType)]
     return df.withColumns({c: ntz_as_utc(F.col(c)) for c in ntz}) if ntz else df
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when it has fewer partitions than
-    cores, so per-row parsing ahead of a shuffle uses every core.
-
-    Large inputs already have more splits than cores, and then nothing
-    changes; small inputs stored as one big row group would otherwise be
-    parsed by a single task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -10,6 +10,7 @@ ORACLES = [
     (clicks.log_rejects, clicks.LOG_REJECTS_SQL),
     (clicks.reject_reason_counts, clicks.REJECT_REASON_COUNTS_SQL),
     (clicks.extra_id_counts, clicks.EXTRA_ID_COUNTS_SQL),
+    (clicks.hourly_active_users, clicks.HOURLY_ACTIVE_USERS_SQL),
     (clicks.lookback_clicks, clicks.LOOKBACK_CLICKS_SQL),
     (clicks.sql_over_views, clicks.CLICKS_PER_DAY_PLATFORM_SQL),
     (clicks.purge_app_users, clicks.PURGED_APP_USERS_SQL),
@@ -162,3 +163,21 @@ def test_envelope_splits_at_first_marks_only(spark):
     out = logs.clean_log(_lines(spark, line)).collect()
     assert [(r.timestr, r.offsetNum, r.referrer_url, r.extra_id) for r in out] == [
         ("2024-01-01 00:00:09", "17", "https://x.test/a [ERROR] b_{c", "69")]
+
+
+def _line(message, tail=""):
+    return '2026-03-01 10:00:00 [ERROR] 7_{"msgs":[' + message + "]}" + tail
+
+
+# Made-up lines: text after the payload that happens to close the parser's own bracket.
+@pytest.mark.parametrize("tail", ["] junk }]}", "} }]}", ', {"a":[{}]}', "]}]}"])
+def test_text_after_the_payload_makes_a_reject(spark, tail):
+    lines = spark.createDataFrame([(_line('{"time":1,"app_id":"prod"}', tail),)], "line string")
+    assert logs.clean_log(lines).count() == 0
+    assert [r.reason for r in logs.log_rejects(lines).collect()] == ["bad_json"]
+
+
+def test_stream_filter_keeps_numbers_as_written(spark):
+    message = '{"time":1e3,"vid":12.50,"type":3.0,"fromtype":"H5","app_id":"prod","url":null}'
+    row = logs.stream_filter_raw(spark.createDataFrame([(_line(message),)], "line string")).first()
+    assert (row.time, row.vid, row.type, row.url, row.event) == ("1e3", "12.50", "3.0", "", "")

@@ -109,4 +109,4 @@ def test_sentiment_beats_majority(spark, sf001):
     out = plans.sentiment_model(spark, sf001)
     n = out.count()
     majority = out.groupBy("label").count().agg(F.max("count")).first()[0] / n
-    assert out.first().accuracy > majority
+    assert out.first().accuracy > majority and out.first().accuracy >= 0.75

@@ -55,8 +55,11 @@ def test_svm_beats_majority_and_margin_sign(planted):
 @pytest.mark.parametrize("job", [plans.tree_classify, plans.naive_bayes_classify, plans.svm_classify])
 def test_vector_jobs_on_table_score_every_test_row(spark, sf001, job):
     out = job(spark, sf001)
-    rows = vectors.binary_rows(plans._embeddings(spark, sf001)).filter("part = 'test'")
+    rows = vectors.binary_rows(plans._labelled(spark, sf001)).filter("part = 'test'")
     assert sorted(r.vec_id for r in out.collect()) == sorted(r.vec_id for r in rows.collect())
+    minority, majority = _shares(rows)
+    first = out.first().asDict()
+    assert first["test_error"] < minority if "test_error" in first else first["accuracy"] > majority
 
 
 def test_bucket_counts(spark):

@@ -106,3 +106,17 @@ def test_publish_stream_round_trip(spark, tmp_path):
     messages.publish_stream(spark.readStream.schema("user string, n long").parquet(src), sink, "events", cp, key="user")
     got = messages.read_published(spark, sink, "events").collect()
     assert sorted((m.key, json.loads(m.value)["n"]) for m in got) == [("u1", 1), ("u1", 3), ("u2", 2)]
+
+
+def test_rerun_without_rejects_empties_the_day(spark, tmp_path):
+    import datetime
+
+    good = '2026-03-01 10:00:00 [ERROR] 7_{"msgs":[{"time":1772359200000,"app_id":"prod","app_user_id":"u","extra":{"id":1}}]}'
+    bad = '2026-03-01 10:00:00 [ERROR] 8_{"msgs":[{"app_id":"prod"}]}'
+    path, out = "/logs/app.log.2026-03-01", str(tmp_path / "load")
+    rows = lambda *x: spark.createDataFrame([(path, v) for v in x], "path string, line string")
+    warehouse.run_daily_load(spark, rows(good, bad), out)
+    assert spark.read.parquet(f"{out}/rejects").count() == 1 and spark.read.parquet(f"{out}/counts").count() == 1
+    warehouse.run_daily_load(spark, rows(good.replace('"id":1', '"id":""')), out)
+    assert spark.read.parquet(f"{out}/rejects").count() == 0 and spark.read.parquet(f"{out}/counts").count() == 0
+    assert [r.dt for r in spark.read.parquet(f"{out}/warehouse").collect()] == [datetime.date(2026, 3, 1)]
