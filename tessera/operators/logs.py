@@ -259,37 +259,30 @@ def backfill_user_id(msgs: DataFrame, app_users: DataFrame) -> DataFrame:
     ``msgs`` holds accepted messages with ``user_id`` (legacy id text) and
     ``app_user_id``.  The mapping keeps, per legacy id, the smallest non-null
     app user id; it is aggregated before the join, so repeated or conflicting
-    mapping rows cannot multiply messages.  Only messages that need a lookup
-    take part in the join.
+    mapping rows cannot multiply messages.
     """
     mapping = (
         app_users.filter(F.col("app_user_id").isNotNull() & F.col("user_id").isNotNull())
         .groupBy(F.col("user_id").cast("string").alias("_uid"))
         .agg(F.min("app_user_id").alias("_mapped"))
     )
-    need = (
-        (F.col("app_user_id") == "")
-        & F.col("fromtype").isin("ios", "android")
-        & F.col("user_id").rlike(r"^[0-9]+$")
-    )
-    flagged = msgs.withColumn("_need", F.coalesce(need, F.lit(False)))
-    # Only messages that need a lookup take part in the join; the others
-    # would all carry a NULL key and pile up in one shuffle partition.
     # Canonical decimal text of the legacy id, so "007" finds user 7.
-    lookups = flagged.filter("_need").withColumn("_uid", F.col("user_id").try_cast("bigint").cast("string"))
-    found = lookups.join(mapping, "_uid", "left").withColumn(
-        "app_user_id", F.coalesce(F.col("_mapped"), F.lit(""))).drop("_uid", "_mapped", "_need")
-    rest = flagged.filter(~F.col("_need")).drop("_need")
-    return rest.unionByName(found)
+    legacy = F.when(
+        (F.col("app_user_id") == "") & F.col("fromtype").isin("ios", "android") & F.col("user_id").rlike(r"^[0-9]+$"),
+        F.col("user_id").try_cast("bigint").cast("string"))
+    # Messages that need no lookup get keys that match nothing and spread over all partitions.
+    spread = F.concat(F.lit("#"), F.xxhash64(*msgs.columns))
+    found = msgs.withColumn("_uid", F.coalesce(legacy, spread)).join(mapping, "_uid", "left")
+    return found.withColumn("app_user_id", F.coalesce("_mapped", "app_user_id")).drop("_uid", "_mapped")
 
 
-def messages_with_legacy_id(lines: DataFrame, tz: str = "UTC") -> DataFrame:
-    """Accepted messages with ``pos`` and the legacy ``user_id`` text."""
+def messages_with_legacy_id(lines: DataFrame, tz: str = "UTC", fields: tuple = ()) -> DataFrame:
+    """Accepted messages with ``pos``, the legacy ``user_id`` text and further click ``fields``."""
     msgs = classified_messages(lines, tz).filter(F.col("reason").isNull())
     return msgs.select(
         "timestr", "offsetNum", F.col("pos").cast("int").alias("pos"), "fromtype",
         jsonv.json_text_or_empty(F.col("_e"), "$.user_id").alias("user_id"),
-        "app_user_id",
+        "app_user_id", *fields,
     )
 
 

@@ -91,6 +91,24 @@ def word_count(texts: DataFrame, col: str = "text", sep: str = " ") -> DataFrame
     )
 
 
+def value_at_rank(df: DataFrame, keys: list, value: str, rank, block: int) -> DataFrame:
+    """Per group of ``keys``, the integer ``value`` that holds a rank in ascending order.
+
+    ``rank`` turns the column of the group's row count into the rank, from 1; a group
+    without that rank gives no row.  Exact without sorting a group: blocks of ``block``
+    consecutive values are counted, and only the block that holds the rank is ordered.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count("*").alias("_n")).withColumn("_block", F.floor(F.col(value) / block))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_n").over(group.orderBy("_block")).alias("_upto")
+    blocks = counts.groupBy(*keys, "_block").agg(F.sum("_n").alias("_n")).select(
+        *keys, "_block", "_n", upto, rank(F.sum("_n").over(group)).alias("_rank"))
+    hit = blocks.filter("_rank > _upto - _n and _rank <= _upto").select(
+        *keys, "_block", (F.col("_rank") - F.col("_upto") + F.col("_n")).alias("_left"))
+    inside = counts.join(hit, [*keys, "_block"]).withColumn("_upto", F.sum("_n").over(group.orderBy(value)))
+    return inside.filter("_upto >= _left").groupBy(*keys).agg(F.min(value).alias(value))
+
+
 def _regex_literal(s: str) -> str:
     import re
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.ml import recommend as rec
-from tessera.operators import relational
+from tessera.operators import movies, relational
+from tessera.operators.reviews import filter_field_count
 from tessera.session import new_path
 from tessera.sources.tables import read_table
 
@@ -54,6 +55,13 @@ def ratings_with_movies(spark: SparkSession, base: str) -> DataFrame:
         "user", "movie_id", "rating", "title", "score")
 
 
+def movie_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """The catalogue with each movie's ratings, reviews, page rating and comments."""
+    reviews = filter_field_count(read_table(spark, base, "review_lines"))
+    pages = read_table(spark, base, "review_pages")
+    return movies.movie_scorecard(_movies(spark, base), _ratings(spark, base), reviews, pages)
+
+
 def user_history(spark: SparkSession, base: str, users=CHOSEN_USERS) -> DataFrame:
     """Distinct titles rated by the chosen users."""
     return relational.distinct_titles_of(_ratings(spark, base), list(users), _movies(spark, base))

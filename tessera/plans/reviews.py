@@ -5,9 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.ml import sentiment
 from tessera.operators import pages, reviews
+from tessera.operators.relational import attach_totals
 from tessera.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -39,12 +41,22 @@ def tfidf_features(spark: SparkSession, base: str) -> DataFrame:
 
 def sentiment_model(spark: SparkSession, base: str) -> DataFrame:
     """Naive Bayes on hashed TF-IDF, 70/30 split; test predictions with accuracy."""
-    out = sentiment.train_and_score(reviews.tokenize_reviews(_reviews(spark, base))).cache()
+    _, predicted = sentiment.train_and_score(reviews.tokenize_reviews(_reviews(spark, base)))
+    out = attach_totals(predicted, sentiment.accuracy(predicted)).cache()
     first = out.select("accuracy").first()
     log.info("test accuracy: %s", None if first is None else first[0])
     return out
 
 
+def comment_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Every comment on the stored pages, labelled by the model learned from the reviews."""
+    model, predicted = sentiment.train_and_score(reviews.tokenize_reviews(_reviews(spark, base)))
+    comments = extract_page_comments(spark, base).select(
+        "page_id", "pos", reviews.tokenize(F.col("text")).alias("tokens"))
+    labelled = attach_totals(sentiment.label_texts(model, comments), sentiment.accuracy(predicted))
+    return labelled.withColumn("tokens", F.size("tokens"))
+
+
 def extract_page_fields(spark: SparkSession, base: str) -> DataFrame:
     """Title, movie title, info and rating number of every stored page."""
     return pages.extract_page_fields(read_table(spark, base, "review_pages"))

@@ -110,3 +110,15 @@ def test_sentiment_beats_majority(spark, sf001):
     n = out.count()
     majority = out.groupBy("label").count().agg(F.max("count")).first()[0] / n
     assert out.first().accuracy > majority and out.first().accuracy >= 0.75
+
+
+def test_comment_labels_depend_on_their_tokens_alone(spark):
+    from tessera.ml import sentiment
+
+    words = {1.0: "bright warm fine", 0.0: "dull cold poor"}
+    rows = spark.createDataFrame([(str(i), float(i % 2), words[i % 2].split()) for i in range(60)],
+                                 "review_id string, label double, tokens array<string>")
+    model, _ = sentiment.train_and_score(rows)
+    comments = spark.createDataFrame([("Warm, BRIGHT!",), ("bright warm",), ("cold... dull",), ("?",), (None,)], "text string")
+    got = sentiment.label_texts(model, comments.select(reviews.tokenize(F.col("text")).alias("tokens"))).collect()
+    assert [r.prediction for r in got] == [1.0, 1.0, 0.0, None, None]
