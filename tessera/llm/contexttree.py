@@ -5,6 +5,9 @@ of preceding bytes from 0 to ``depth`` the corpus gives counts of zeros and ones
 with them a Krichevsky-Trofimov estimate.  The weighting compares, node by node, how
 well a context and its longer contexts have coded the corpus, and mixes the
 estimates of all depths by that.  A word-frequency baseline is scored beside it.
+
+Spark works out the cost of every byte sequence that the texts hold.  Scoring tasks
+keep the costs of frequent sequences in memory and leave the others to a join.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +25,15 @@ from pyspark.sql import functions as F
 from tessera.llm.texts import map_texts, store, text_slices
 
 DEPTH = 5
-#: Places of the node table that scoring tasks hold in memory, 16 bytes each.
-#: Where two nodes want one place, the one seen more often has it.
+#: Places of the cost table that scoring tasks hold in memory, 12 bytes each.  Where
+#: two sequences want one place, the more frequent has it; the other's cost is joined.
 TABLE_BITS = 21
 #: Words with at least one in so many of all tokens are counted in the scoring
 #: task; they are at most so many.  The counts of all others are joined.
 COMMON_SHARE = 1 << 18
 
 _END = b"\n"
-_GRAM, _WORD = 0, 1
-_MEMO_BITS = 20
+_GRAM, _WORD, _TEXT = 0, 1, 2
 _MIX = 0x9E3779B97F4A7C15
 
 
@@ -61,24 +62,32 @@ def _word_hash(words) -> np.ndarray:
     return np.array([digest(w) for w in words], np.uint64).view(np.int64)
 
 
-def corpus_counts(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``kind, key, n``: how often each byte sequence and each token occurs in all texts."""
+def corpus_counts(docs: DataFrame, teaches: Column, depth: int = DEPTH) -> DataFrame:
+    """``kind, key, n, seen``: byte sequences of all texts and tokens of the texts that teach.
+
+    ``n`` counts a key in all texts, ``seen`` only in those where ``teaches`` is true.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, budget=1 << 23):
             lines = [_line(t) for t in part.column("text").to_pylist()]
-            grams, n = np.unique(_grams(lines, depth), return_counts=True)
-            words: Counter = Counter()
-            for line in lines:
-                words.update(line.split())
-            words[_END] = len(lines)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array([_GRAM, _WORD], np.int32), [len(grams), len(words)])),
-                 pa.array(np.concatenate([grams, _word_hash(words)])),
-                 pa.array(np.concatenate([n, np.fromiter(words.values(), np.int64, len(words))]))],
-                ["kind", "key", "n"])
-
-    rows = map_texts(docs.select("text"), run, "kind int, key long, n long")
-    return rows.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+            flags = part.column("teaches").to_pylist()
+            for flag in set(flags):
+                some = [line for line, f in zip(lines, flags, strict=True) if f == flag]
+                grams, n = np.unique(_grams(some, depth), return_counts=True)
+                words: Counter = Counter()
+                if flag:
+                    for line in some:
+                        words.update(line.split())
+                    words[_END] = len(some)
+                n = np.concatenate([n, np.fromiter(words.values(), np.int64, len(words))])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(np.array([_GRAM, _WORD], np.int32), [len(grams), len(words)])),
+                     pa.array(np.concatenate([grams, _word_hash(words)])), pa.array(n), pa.array(n * flag)],
+                    ["kind", "key", "n", "seen"])
+
+    texts = docs.select("text", F.coalesce(teaches, F.lit(False)).alias("teaches"))
+    return map_texts(texts, run, "kind int, key long, n long, seen long").groupBy("kind", "key").agg(
+        F.sum("n").alias("n"), F.sum("seen").alias("seen"))
 
 
 def _log_gamma(x: Column) -> Column:
@@ -93,33 +102,38 @@ def _log_estimate(zeros: Column, ones: Column) -> Column:
     return (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi))
 
 
-def weighted_nodes(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """``key, n, one, own`` for each context and binary decision seen in the corpus.
+def _decisions(*columns: str) -> list[Column]:
+    """``columns``, the ``context`` of each sequence in ``key`` and its last byte's eight decisions.
 
-    ``one`` is the estimate for a one, and ``own`` the weight of this node
-    against all its longer contexts.  Each level is summed from the one below.
+    A decision is named by the bits of the byte before it, after a leading 1.
     """
-    # a decision is named by the bits of the byte before it, after a leading 1
     bits = F.array(*[F.struct(
         F.shiftrightunsigned(F.col("key").bitwiseAND(F.lit(255)).bitwiseOR(F.lit(256)), 8 - i).alias("prefix"),
         F.shiftrightunsigned("key", 7 - i).bitwiseAND(F.lit(1)).alias("bit")) for i in range(8)])
-    rows = grams.select("n", F.shiftrightunsigned("key", 8).alias("context"), F.explode(bits).alias("b"))
-    level = rows.groupBy(F.shiftleft("context", 8).bitwiseOR(F.col("b.prefix")).alias("key")).agg(
-        F.sum(F.when(F.col("b.bit") == 0, F.col("n")).otherwise(0)).alias("zeros"),
-        F.sum(F.when(F.col("b.bit") == 1, F.col("n")).otherwise(0)).alias("ones"))
+    return [*columns, F.shiftrightunsigned("key", 8).alias("context"), F.inline(bits)]
+
+
+def _node(context: Column, prefix: Column) -> Column:
+    return F.shiftleft(context, 8).bitwiseOR(prefix)
+
+
+def weighted_levels(grams: DataFrame, depth: int = DEPTH) -> list[DataFrame]:
+    """For each context length from 0: ``key, n, one, own`` of every context and decision seen.
+
+    ``one`` is the estimate for a one, and ``own`` the weight of this node
+    against all its longer contexts.  Each level is summed from the one below.
+    """
+    level = grams.select(*_decisions("seen")).groupBy(_node(F.col("context"), F.col("prefix")).alias("key")).agg(
+        F.sum(F.when(F.col("bit") == 0, F.col("seen")).otherwise(0)).alias("zeros"),
+        F.sum(F.when(F.col("bit") == 1, F.col("seen")).otherwise(0)).alias("ones"))
     level = level.withColumn("weighted", _log_estimate(F.col("zeros"), F.col("ones"))).withColumn("own", F.lit(1.0))
-    found = None
+    found = []
     for d in range(depth, -1, -1):
         level = store(level, f"context-level-{d}")
-        node = level.select(
-            # the depth goes above the at most 48 + 8 bits of context and decision
-            F.col("key").bitwiseOR(F.lit(d << 56)).alias("key"), (F.col("zeros") + F.col("ones")).alias("n"),
-            ((F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1)).cast("float").alias("one"),
-            F.col("own").cast("float").alias("own"))
-        found = node if found is None else found.unionByName(node)
+        n = F.col("zeros") + F.col("ones")
+        found.insert(0, level.select("key", n.alias("n"), ((F.col("ones") + 0.5) / (n + 1)).alias("one"), "own"))
         if d:
-            mask = (1 << 8 * d) - 1
-            level = level.groupBy(F.col("key").bitwiseAND(F.lit(mask)).alias("key")).agg(
+            level = level.groupBy(_shorter(d).alias("key")).agg(
                 F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("weighted").alias("longer"))
             level = level.withColumn("here", _log_estimate(F.col("zeros"), F.col("ones")))
             most = F.greatest("here", "longer")
@@ -129,69 +143,79 @@ def weighted_nodes(grams: DataFrame, depth: int = DEPTH) -> DataFrame:
     return found
 
 
+def _shorter(d: int) -> Column:
+    """The node with one context byte less than a node with ``d``."""
+    return F.col("key").bitwiseAND(F.lit((1 << 8 * d) - 1))
+
+
+def mixed_levels(levels: list[DataFrame]) -> list[DataFrame]:
+    """``key, p`` for each level: the mixed probability of a one where no longer context was seen."""
+    found: list[DataFrame] = []
+    for d, level in enumerate(levels):
+        if d:
+            level = level.withColumn("shorter", _shorter(d)).join(above, "shorter")
+        else:
+            level = level.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0)})
+        level = store(level.select(
+            "key", (F.col("mixed") + F.col("left") * F.col("one")).alias("p"),
+            (F.col("mixed") + F.col("left") * F.col("own") * F.col("one")).alias("mixed"),
+            (F.col("left") * (1 - F.col("own"))).alias("left")), f"mixed-level-{d}")
+        found.append(level.select("key", "p"))
+        above = level.select(F.col("key").alias("shorter"), "mixed", "left")
+    return found
+
+
+def sequence_costs(grams: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """``key, cost``: log10 probability of each sequence's last byte after the bytes before it.
+
+    ``grams`` has ``key`` and ``seen``.  A decision without any node has probability 1/2.
+    """
+    depth = len(levels) - 1
+    seen = grams.where("seen > 0").select(*_decisions(F.col("key").alias("gram"))).withColumn(
+        "key", _node(F.col("context"), F.col("prefix"))).join(levels[-1], "key").select("gram", "bit", "p")
+    # a new sequence asks for its contexts of every length and takes the longest that was seen
+    nodes = levels[0].withColumn("d", F.lit(0))
+    for d in range(1, depth + 1):
+        nodes = nodes.unionByName(levels[d].withColumn("d", F.lit(d)))
+    contexts = F.array(*[F.struct(F.lit(d).alias("d"), _node(
+        F.col("context").bitwiseAND(F.lit((1 << 8 * d) - 1)), F.col("prefix")).alias("key")) for d in range(depth + 1)])
+    new = grams.where("seen = 0").select(*_decisions(F.col("key").alias("gram"))).select(
+        "gram", "prefix", "bit", F.inline(contexts)).join(nodes, ["d", "key"], "left").groupBy("gram", "prefix", "bit").agg(
+        F.max(F.when(F.col("p").isNotNull(), F.struct("d", "p"))).alias("longest"))
+    new = new.select("gram", "bit", F.coalesce("longest.p", F.lit(0.5)).alias("p"))
+    cost = F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))
+    return seen.unionByName(new).groupBy(F.col("gram").alias("key")).agg(F.sum(cost).alias("cost"))
+
+
 def _place(keys: np.ndarray, bits: int) -> np.ndarray:
     mixed = keys.view(np.uint64) * np.uint64(_MIX)
     mixed ^= mixed >> np.uint64(32)
     return ((mixed * np.uint64(_MIX)) >> np.uint64(64 - bits)).astype(np.int64)
 
 
-@dataclass
-class ContextTree:
-    """The nodes of a trained tree in a table of fixed size."""
-
-    depth: int
-    bits: int
-    keys: np.ndarray
-    one: np.ndarray
-    own: np.ndarray
-
-    def log10_costs(self, grams: np.ndarray) -> np.ndarray:
-        """Log10 probability of each gram's last byte after the bytes before it.
-
-        Contexts without a node take no part in the mix; without any node a
-        decision has probability 1/2.
-        """
-        total = np.zeros(len(grams))
-        byte, context = grams & 255, grams >> 8
-        for i in range(8):
-            prefix = (byte | 256) >> (8 - i)
-            bit = byte >> (7 - i) & 1
-            mixed = np.full(len(grams), 0.5)
-            deeper = np.zeros(len(grams), bool)
-            for d in range(self.depth, -1, -1):
-                keys = (context & ((1 << 8 * d) - 1)) << 8 | prefix | d << 56
-                at = _place(keys, self.bits)
-                there = self.keys[at] == keys
-                one = self.one[at].astype(np.float64)
-                here = np.where(bit == 1, one, 1 - one)
-                own = np.where(deeper, self.own[at], 1.0)
-                mixed = np.where(there, own * here + (1 - own) * mixed, mixed)
-                deeper |= there
-            total += np.log10(mixed)
-        return total
-
-
-def collect_tree(nodes: DataFrame, depth: int, bits: int = TABLE_BITS) -> ContextTree:
-    """Bring at most ``2 ** bits`` nodes to the Spark driver, the most frequent of each place."""
-    size = 1 << bits
-
+def frequent_costs(costs: DataFrame, bits: int = TABLE_BITS) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and costs by place, at most ``2 ** bits``: the most frequent sequence of each place."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            place = _place(batch.column("key").to_numpy(), bits)
-            yield batch.append_column("place", pa.array(place))
+            yield batch.append_column("place", pa.array(_place(batch.column("key").to_numpy(), bits)))
 
-    placed = map_texts(nodes, run, "key long, n long, one float, own float, place long")
-    best = placed.groupBy("place").agg(F.max(F.struct("n", "key", "one", "own")).alias("x"))
-    table = best.select("x.key", "x.one", "x.own").toArrow()
+    placed = map_texts(costs.select("key", "n", F.col("cost").cast("float")), run, "key long, n long, cost float, place long")
+    table = placed.groupBy("place").agg(F.max(F.struct("n", "key", "cost")).alias("x")).select("x.key", "x.cost").toArrow()
+    keys, cost = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.float32)
     at = _place(table.column("key").to_numpy(), bits)
-    keys, one, own = np.full(size, -1, np.int64), np.full(size, 0.5, np.float32), np.ones(size, np.float32)
-    for array, name in ((keys, "key"), (one, "one"), (own, "own")):
-        array[at] = table.column(name).to_numpy()
-    return ContextTree(depth, bits, keys, one, own)
+    keys[at], cost[at] = table.column("key").to_numpy(), table.column("cost").to_numpy()
+    return keys, cost
+
+
+def _count_pairs(owner: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of an owner and a key, with how often each occurs."""
+    distinct, index = np.unique(keys, return_inverse=True)
+    pairs, times = np.unique(owner * max(len(distinct), 1) + index, return_counts=True)
+    return pairs // max(len(distinct), 1), distinct[pairs % max(len(distinct), 1)], times
 
 
-def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH, bits: int = TABLE_BITS) -> DataFrame:
-    """Score every text of ``docs`` with what ``training`` holds.
+def score_texts(docs: DataFrame, teaches: Column, depth: int = DEPTH, bits: int = TABLE_BITS) -> DataFrame:
+    """Score every text of ``docs`` with what the rows where ``teaches`` is true hold.
 
     Texts are coded as their lower-cased words with one blank between them, then
     an end mark; a null text has only the end.  Columns: ``doc_id``; ``n_tokens``
@@ -200,38 +224,29 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH, bits:
     frequencies; ``score``, that of the context tree; ``bits_per_byte``.
     """
     spark = docs.sparkSession
-    counts = store(corpus_counts(training, depth), "corpus-counts")
-    tree = spark.sparkContext.broadcast(collect_tree(
-        weighted_nodes(counts.where(F.col("kind") == _GRAM).drop("kind"), depth), depth, bits))
-    words = counts.where(F.col("kind") == _WORD).select(F.col("key").alias("word"), F.col("n").alias("seen"))
+    counts = store(corpus_counts(docs, teaches, depth), "corpus-counts")
+    grams = counts.where(F.col("kind") == _GRAM).drop("kind")
+    levels = mixed_levels(weighted_levels(grams.where("seen > 0"), depth))
+    costs = store(sequence_costs(grams, levels).join(grams.select("key", "n"), "key"), "sequence-costs")
+    table = spark.sparkContext.broadcast(frequent_costs(costs, bits))
+    words = counts.where(F.col("kind") == _WORD).select("key", "seen")
     total = words.agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
-    frequent = words.where(F.col("seen") * COMMON_SHARE >= total.n).orderBy("word").toArrow()
-    common = spark.sparkContext.broadcast((frequent.column("word").to_numpy(), frequent.column("seen").to_numpy()))
+    frequent = words.where(F.col("seen") * COMMON_SHARE >= total.n).orderBy("key").toArrow()
+    common = spark.sparkContext.broadcast((frequent.column("key").to_numpy(), frequent.column("seen").to_numpy()))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    memo: dict[str, np.ndarray] = {}
-
-    def costs(grams: np.ndarray) -> np.ndarray:
-        if not memo:
-            memo["keys"], memo["costs"] = np.full(1 << _MEMO_BITS, -1, np.int64), np.zeros(1 << _MEMO_BITS)
-        at = _place(grams, _MEMO_BITS)
-        out = memo["costs"][at]
-        miss = np.flatnonzero(memo["keys"][at] != grams)
-        if len(miss):
-            new, index = np.unique(grams[miss], return_inverse=True)
-            found = tree.value.log10_costs(new)
-            out[miss] = found[index]
-            place = _place(new, _MEMO_BITS)
-            memo["keys"][place] = new
-            memo["costs"][place] = found
-            # of several grams for one place the last written stays, in both arrays
-        return out
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen = common.value
+        keys, cost = table.value
         for part in text_slices(batches):
             lines = [_line(t) for t in part.column("text").to_pylist()]
             sizes = np.fromiter(map(len, lines), np.int64, len(lines)) + 1
-            score = np.add.reduceat(costs(_grams(lines, depth)), np.cumsum(sizes) - sizes)
+            grams = _grams(lines, depth)
+            at = _place(grams, bits)
+            held = keys[at] == grams
+            score = np.add.reduceat(np.where(held, cost[at], 0).astype(np.float64), np.cumsum(sizes) - sizes)
+            rare = np.flatnonzero(~held)
+            rare_owner, rare_gram, rare_times = _count_pairs(np.searchsorted(np.cumsum(sizes), rare, "right"), grams[rare])
             tokens = [Counter(line.split()) for line in lines]
             for t in tokens:
                 t[_END] = 1
@@ -246,24 +261,31 @@ def score_texts(docs: DataFrame, training: DataFrame, depth: int = DEPTH, bits:
             count = np.bincount(owner[here], n[here], len(lines)).astype(np.int64) if here.any() \
                 else np.zeros(len(lines), np.int64)
             rest, ids = ~here, part.column("doc_id")
-            # one row for the document, without a word, and one for each word to look up
-            rows = np.concatenate([np.arange(len(lines)), owner[rest]])
-            empty = np.zeros(int(rest.sum()))
+            # one row for the document, and one for each word and byte sequence to look up
+            rows = np.concatenate([np.arange(len(lines)), owner[rest], rare_owner])
+            empty = np.zeros(len(rows) - len(lines))
             fill = lambda x: pa.array(np.concatenate([x, empty.astype(x.dtype)]))
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows)), pa.array(np.concatenate([_place(np.arange(len(lines)) + 1, 63), word[rest]])),
-                 pa.array(np.concatenate([np.zeros(len(lines), np.int64), n[rest]])),
+                [ids.take(pa.array(rows)),
+                 pa.array(np.repeat(np.array([_TEXT, _WORD, _GRAM], np.int32), [len(lines), rest.sum(), len(rare_gram)])),
+                 pa.array(np.concatenate([_place(np.arange(len(lines)) + 1, 63), word[rest], rare_gram])),
+                 pa.array(np.concatenate([np.zeros(len(lines), np.int64), n[rest], rare_times])),
                  fill(np.bincount(owner, n, len(lines)).astype(np.int64)), fill(count), fill(gain), fill(score), fill(sizes)],
-                ["doc_id", "word", "times", "n_tokens", "known", "gain", "score", "bytes"])
-
-    rows = map_texts(docs.select("doc_id", "text"), run,
-                     f"doc_id {kind}, word long, times long, n_tokens long, known long, gain double, score double, bytes long")
-    joined = rows.join(words, "word", "left")
-    found = joined.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        (F.sum("known") + F.sum(F.when(F.col("seen").isNotNull(), F.col("times")).otherwise(0))).alias("n_known"),
-        (F.sum("gain") + F.sum(F.col("times") * F.log10(F.coalesce("seen", F.lit(0)) + 1.0))).alias("gain"),
-        F.sum("score").alias("score"), F.sum("bytes").alias("bytes"))
+                ["doc_id", "kind", "key", "times", "n_tokens", "known", "gain", "score", "bytes"])
+
+    rows = map_texts(docs.select("doc_id", "text"), run, f"doc_id {kind}, kind int, key long, times long, "
+                     "n_tokens long, known long, gain double, score double, bytes long")
+    values = words.select(F.lit(_WORD).alias("kind"), "key", F.log10(F.col("seen") + 1.0).alias("value")).unionByName(
+        costs.select(F.lit(_GRAM).alias("kind"), "key", F.col("cost").alias("value")))
+
+    def looked_up(kind: int, value: Column) -> Column:
+        return F.sum(F.when((F.col("kind") == kind) & F.col("value").isNotNull(), value).otherwise(0))
+
+    each = F.col("times") * F.col("value")
+    found = rows.join(values, ["kind", "key"], "left").groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), (F.sum("known") + looked_up(_WORD, F.col("times"))).alias("n_known"),
+        (F.sum("gain") + looked_up(_WORD, each)).alias("gain"), (F.sum("score") + looked_up(_GRAM, each)).alias("score"),
+        F.sum("bytes").alias("bytes"))
     return found.select(
         "doc_id", "n_tokens", "n_known", F.lit(total.n).cast("long").alias("train_tokens"),
         (F.col("gain") - F.col("n_tokens") * math.log10(total.n + total.v + 1)).alias("base_score"),

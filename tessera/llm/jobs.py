@@ -52,7 +52,7 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Language-model and word-frequency scores of every document, learned from six sevenths of them."""
     docs = read_table(spark, folder, "documents")
     held_out = id_remainder(F.col("doc_id"), 7) == 2
-    return contexttree.score_texts(docs, docs.where(~held_out)).select(
+    return contexttree.score_texts(docs, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
 
 

@@ -183,8 +183,9 @@ def test_plans_use_every_piece_once():
 
 def test_tree_weights_are_those_of_the_recursion(spark):
     text = "abracadabra abracadabra"
-    counts = contexttree.corpus_counts(docs_of(spark, [text]), 2).where("kind = 0").drop("kind")
-    nodes = {r.key: r for r in contexttree.weighted_nodes(counts, 2).collect()}
+    counts = contexttree.corpus_counts(docs_of(spark, [text]), F.lit(True), 2).where("kind = 0").drop("kind")
+    levels = contexttree.weighted_levels(counts, 2)
+    nodes = {(d, r.key): r for d, level in enumerate(levels) for r in level.collect()}
     coded, seen = b"\n\n" + text.encode() + b"\n", collections.defaultdict(lambda: [0, 0])
     for i in range(2, len(coded)):
         for d in range(3):
@@ -200,7 +201,7 @@ def test_tree_weights_are_those_of_the_recursion(spark):
         return math.log((math.exp(own) + math.exp(longer)) / 2)
     assert len(nodes) == len(seen)
     for (d, context, prefix), (zeros, ones) in list(seen.items()):
-        node = nodes[int.from_bytes(context) << 8 | prefix | d << 56]
+        node = nodes[d, int.from_bytes(context) << 8 | prefix]
         share = 1 if d == 2 else math.exp(log_kt(zeros, ones) - math.log(2) - weighted(d, context, prefix))
         assert node.n == zeros + ones and abs(node.one - (ones + .5) / (node.n + 1)) < 1e-6 and abs(node.own - share) < 1e-5
 
@@ -209,7 +210,8 @@ def test_scores_and_word_baseline(spark):
     rng = random.Random(1)
     say = lambda: " ".join(rng.choice(["the", "cat", "sat", "on", "a", "mat", "again"]) for _ in range(60))
     training, rows = [say() for _ in range(60)], [*ODD, say(), "zqx jvk wpf qqz", say().upper()]
-    found = {r.doc_id: r for r in contexttree.score_texts(docs_of(spark, rows), docs_of(spark, training), bits=16).collect()}
+    docs, teaches = docs_of(spark, [*rows, *training]), F.col("doc_id") >= len(rows)
+    found = {r.doc_id: r for r in contexttree.score_texts(docs, teaches, bits=16).collect()}
     count = collections.Counter(w for t in training for w in [*t.split(), "\n"])
     total = sum(count.values())
     for i, text in enumerate(rows):
@@ -219,7 +221,32 @@ def test_scores_and_word_baseline(spark):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(w in count for w in words), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
     assert found[10].bits_per_byte < 1.5 < found[11].bits_per_byte
-    assert contexttree.score_texts(docs_of(spark, ["a b"]), docs_of(spark, ["a"]).limit(0), bits=16).first().n_known == 0
+    # a table too small for most sequences changes no score
+    for r in contexttree.score_texts(docs, teaches, bits=4).collect():
+        assert math.isclose(r.score, found[r.doc_id].score, rel_tol=1e-5)
+    untaught = contexttree.score_texts(docs_of(spark, ["a b"]), F.lit(False), bits=16).first()
+    assert untaught.n_known == 0 and math.isclose(untaught.bits_per_byte, 8, rel_tol=1e-6)
+
+
+def test_costs_mix_all_depths(spark):
+    """Every byte's cost equals the mix of its contexts' estimates, from the longest seen to the empty one."""
+    docs = docs_of(spark, ["abracadabra abra", "cab abba zebra"])
+    grams = contexttree.corpus_counts(docs, F.col("doc_id") == 0, 2).where("kind = 0").drop("kind").cache()
+    levels = contexttree.weighted_levels(grams.where("seen > 0"), 2)
+    nodes = {(d, r.key): r for d, level in enumerate(levels) for r in level.collect()}
+    costs = {r.key: r.cost for r in contexttree.sequence_costs(grams, contexttree.mixed_levels(levels)).collect()}
+    assert len(costs) == grams.count()
+    for key, cost in costs.items():
+        byte, context, expected = key & 255, key >> 8, 0.0
+        for i in range(8):
+            prefix, mixed = (byte | 256) >> (8 - i), None
+            for d in (2, 1, 0):
+                node = nodes.get((d, (context & ((1 << 8 * d) - 1)) << 8 | prefix))
+                if node:
+                    mixed = node.one if mixed is None else node.own * node.one + (1 - node.own) * mixed
+            mixed = 0.5 if mixed is None else mixed
+            expected += math.log10(mixed if byte >> (7 - i) & 1 else 1 - mixed)
+        assert math.isclose(cost, expected, rel_tol=1e-9)
 
 
 def test_quality_measures_match_brute_force(spark):
