@@ -102,15 +102,18 @@ def _log_estimate(zeros: Column, ones: Column) -> Column:
     return (_log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1.0) - math.log(math.pi))
 
 
-def _decisions(*columns: str) -> list[Column]:
-    """``columns``, the ``context`` of each sequence in ``key`` and its last byte's eight decisions.
+def _decision(i: int) -> tuple[Column, Column]:
+    """The name and the outcome of the decision on bit ``i`` of the last byte in ``key``.
 
     A decision is named by the bits of the byte before it, after a leading 1.
     """
-    bits = F.array(*[F.struct(
-        F.shiftrightunsigned(F.col("key").bitwiseAND(F.lit(255)).bitwiseOR(F.lit(256)), 8 - i).alias("prefix"),
-        F.shiftrightunsigned("key", 7 - i).bitwiseAND(F.lit(1)).alias("bit")) for i in range(8)])
-    return [*columns, F.shiftrightunsigned("key", 8).alias("context"), F.inline(bits)]
+    return (F.shiftrightunsigned(F.col("key").bitwiseAND(F.lit(255)).bitwiseOR(F.lit(256)), 8 - i),
+            F.shiftrightunsigned("key", 7 - i).bitwiseAND(F.lit(1)))
+
+
+def _decisions() -> Column:
+    """``prefix, bit`` of the eight decisions that make the last byte."""
+    return F.inline(F.array(*[F.struct(name.alias("prefix"), bit.alias("bit")) for name, bit in map(_decision, range(8))]))
 
 
 def _node(context: Column, prefix: Column) -> Column:
@@ -123,10 +126,13 @@ def weighted_levels(grams: DataFrame, depth: int = DEPTH) -> list[DataFrame]:
     ``one`` is the estimate for a one, and ``own`` the weight of this node
     against all its longer contexts.  Each level is summed from the one below.
     """
-    level = grams.select(*_decisions("seen")).groupBy(_node(F.col("context"), F.col("prefix")).alias("key")).agg(
+    # sequences move once, by context; the eight times as many decisions are then summed where they are
+    rows = grams.withColumn("context", F.shiftrightunsigned("key", 8)).repartition("context")
+    level = rows.select("context", "seen", _decisions()).groupBy("context", "prefix").agg(
         F.sum(F.when(F.col("bit") == 0, F.col("seen")).otherwise(0)).alias("zeros"),
         F.sum(F.when(F.col("bit") == 1, F.col("seen")).otherwise(0)).alias("ones"))
-    level = level.withColumn("weighted", _log_estimate(F.col("zeros"), F.col("ones"))).withColumn("own", F.lit(1.0))
+    level = level.select(_node(F.col("context"), F.col("prefix")).alias("key"), "zeros", "ones",
+                         _log_estimate(F.col("zeros"), F.col("ones")).alias("weighted"), F.lit(1.0).alias("own"))
     found = []
     for d in range(depth, -1, -1):
         level = store(level, f"context-level-{d}")
@@ -156,9 +162,11 @@ def mixed_levels(levels: list[DataFrame]) -> list[DataFrame]:
             level = level.withColumn("shorter", _shorter(d)).join(above, "shorter")
         else:
             level = level.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0)})
+        p = (F.col("mixed") + F.col("left") * F.col("one")).alias("p")
+        if d == len(levels) - 1:
+            return [*found, store(level.select("key", p), f"mixed-level-{d}")]
         level = store(level.select(
-            "key", (F.col("mixed") + F.col("left") * F.col("one")).alias("p"),
-            (F.col("mixed") + F.col("left") * F.col("own") * F.col("one")).alias("mixed"),
+            "key", p, (F.col("mixed") + F.col("left") * F.col("own") * F.col("one")).alias("mixed"),
             (F.col("left") * (1 - F.col("own"))).alias("left")), f"mixed-level-{d}")
         found.append(level.select("key", "p"))
         above = level.select(F.col("key").alias("shorter"), "mixed", "left")
@@ -171,20 +179,28 @@ def sequence_costs(grams: DataFrame, levels: list[DataFrame]) -> DataFrame:
     ``grams`` has ``key`` and ``seen``.  A decision without any node has probability 1/2.
     """
     depth = len(levels) - 1
-    seen = grams.where("seen > 0").select(*_decisions(F.col("key").alias("gram"))).withColumn(
-        "key", _node(F.col("context"), F.col("prefix"))).join(levels[-1], "key").select("gram", "bit", "p")
+
+    def cost(p: Column, bit: Column) -> Column:
+        return F.log10(F.when(bit == 1, p).otherwise(1 - p))
+
+    grams = grams.withColumn("context", F.shiftrightunsigned("key", 8))
+    # a context has at most 255 decisions
+    whole = levels[-1].groupBy(F.shiftrightunsigned("key", 8).alias("context")).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(255)), "p"))).alias("p"))
+    seen = grams.where("seen > 0").join(whole, "context").select(
+        "key", sum(cost(F.col("p")[name], bit) for name, bit in map(_decision, range(8))).alias("cost"))
     # a new sequence asks for its contexts of every length and takes the longest that was seen
     nodes = levels[0].withColumn("d", F.lit(0))
     for d in range(1, depth + 1):
         nodes = nodes.unionByName(levels[d].withColumn("d", F.lit(d)))
     contexts = F.array(*[F.struct(F.lit(d).alias("d"), _node(
         F.col("context").bitwiseAND(F.lit((1 << 8 * d) - 1)), F.col("prefix")).alias("key")) for d in range(depth + 1)])
-    new = grams.where("seen = 0").select(*_decisions(F.col("key").alias("gram"))).select(
+    new = grams.where("seen = 0").select(F.col("key").alias("gram"), "context", _decisions()).select(
         "gram", "prefix", "bit", F.inline(contexts)).join(nodes, ["d", "key"], "left").groupBy("gram", "prefix", "bit").agg(
         F.max(F.when(F.col("p").isNotNull(), F.struct("d", "p"))).alias("longest"))
-    new = new.select("gram", "bit", F.coalesce("longest.p", F.lit(0.5)).alias("p"))
-    cost = F.log10(F.when(F.col("bit") == 1, F.col("p")).otherwise(1 - F.col("p")))
-    return seen.unionByName(new).groupBy(F.col("gram").alias("key")).agg(F.sum(cost).alias("cost"))
+    new = new.groupBy(F.col("gram").alias("key")).agg(
+        F.sum(cost(F.coalesce("longest.p", F.lit(0.5)), F.col("bit"))).alias("cost"))
+    return seen.unionByName(new)
 
 
 def _place(keys: np.ndarray, bits: int) -> np.ndarray:
