@@ -174,6 +174,21 @@ def clean_log(lines: DataFrame, tz: str = "UTC", keep: tuple = ()) -> DataFrame:
     return msgs.filter(F.col("reason").isNull()).select(*keep, *CLICK_COLUMNS)
 
 
+def write_clean_log(lines: DataFrame, path: str, tz: str = "UTC") -> tuple[DataFrame, DataFrame]:
+    """Write the click table and the reject table under ``path`` in one pass over the lines.
+
+    Returns both as read back: the rows of :func:`clean_log` and of :func:`log_rejects`.
+    """
+    msgs = classified_messages(lines, tz)
+    bad = F.col("reason").isNotNull()
+    both = msgs.select(*CLICK_COLUMNS, F.col("pos").cast("int").alias("pos"), "reason",
+                       F.when(bad, _raw_record()).alias("raw"), bad.alias("rejected"))
+    both.write.partitionBy("rejected").parquet(path)
+    back = lines.sparkSession.read.schema(both.schema).parquet(path)
+    return (back.filter(~F.col("rejected")).select(*CLICK_COLUMNS),
+            back.filter("rejected").select("offsetNum", "pos", "reason", "raw"))
+
+
 def clean_log_with_pos(lines: DataFrame, tz: str = "UTC", keep: tuple = ()) -> DataFrame:
     """:func:`clean_log` plus the message's 0-based array position ``pos``."""
     msgs = classified_messages(lines, tz, keep)
@@ -188,10 +203,13 @@ def rejects_of(msgs: DataFrame, keep: tuple = ()) -> DataFrame:
     rejected rows.
     """
     bad = msgs.filter(F.col("reason").isNotNull())
+    return bad.select(*keep, "offsetNum", F.col("pos").cast("int").alias("pos"), "reason", _raw_record().alias("raw"))
+
+
+def _raw_record() -> Column:
     kind = jsonv.json_kind(F.col("_e"))
     element = F.when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), F.col("_text")).otherwise(F.to_json(F.col("_e")))
-    raw = F.when(F.col("pos").isNull(), F.col("_text")).otherwise(F.coalesce(element, F.to_json(F.col("_e"))))
-    return bad.select(*keep, "offsetNum", F.col("pos").cast("int").alias("pos"), "reason", raw.alias("raw"))
+    return F.when(F.col("pos").isNull(), F.col("_text")).otherwise(F.coalesce(element, F.to_json(F.col("_e"))))
 
 
 def log_rejects(lines: DataFrame, tz: str = "UTC") -> DataFrame:

@@ -1,7 +1,8 @@
 """Keyed click-cell jobs over a folder of tables (``log_lines``, ``app_users``).
 
 The click cells are derived from the cleaned clicks; every job below reads
-them (or writes a new snapshot) and returns the resulting cells or rows.
+them (or writes a new snapshot) and returns the resulting cells or rows.  Jobs
+that use the cells more than once write them first, so the log is parsed once.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from tessera.functions.times import text_to_instant
 from tessera.operators import keyed, logs
 from tessera.plans.clicks import CLICKS_WITH_POSITION_SQL, LOG_CLEAN_SQL
 from tessera.session import new_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, written
 
 PATTERN_HOT_USER = "_7777777_"
 
@@ -27,6 +28,10 @@ def click_cells(spark: SparkSession, base: str) -> DataFrame:
     return keyed.click_cells(_clicks_with_pos(spark, base), logs.CLICK_COLUMNS)
 
 
+def _stored_cells(spark: SparkSession, base: str) -> DataFrame:
+    return written(click_cells(spark, base), "click_cells")
+
+
 def bulk_load_sorted(spark: SparkSession, base: str) -> DataFrame:
     """Click cells under salted keys, written range-partitioned and sorted."""
     path = new_path(spark, "click_cells_bulk")
@@ -57,10 +62,7 @@ def user_profile_upsert(spark: SparkSession, base: str) -> DataFrame:
     clicks = _clicks_with_pos(spark, base).filter(F.col("app_user_id") != "")
     clicks = clicks.withColumn("last_time", F.col("time"))
     puts = _puts_with_order(clicks)
-    merged = keyed.upsert_cells(snapshot, puts, ["o1", "o2", "o3"])
-    path = new_path(spark, "user_profile")
-    merged.write.parquet(path)
-    return spark.read.parquet(path)
+    return written(keyed.upsert_cells(snapshot, puts, ["o1", "o2", "o3"]), "user_profile")
 
 
 def _puts_with_order(clicks: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def _puts_with_order(clicks: DataFrame) -> DataFrame:
 
 def get_click_rows(spark: SparkSession, base: str, prefix: str = "20260307") -> DataFrame:
     """Chosen columns for a table of keys: every key with the prefix plus one absent key."""
-    cells = click_cells(spark, base)
+    cells = _stored_cells(spark, base)
     keys = keyed.keys_with_prefix(cells, prefix).unionByName(
         spark.createDataFrame([(f"{prefix}_missing",)], "rowkey string")
     )
@@ -108,12 +110,12 @@ def keys_with_prefix(spark: SparkSession, base: str, prefix: str = "2026031012")
 
 def scan_page(spark: SparkSession, base: str, n: int = 100) -> DataFrame:
     """All cells of the first n matching rows in key order."""
-    return keyed.scan_page(click_cells(spark, base), PATTERN_HOT_USER, n)
+    return keyed.scan_page(_stored_cells(spark, base), PATTERN_HOT_USER, n)
 
 
 def last_row(spark: SparkSession, base: str) -> DataFrame:
     """All cells of the greatest matching key."""
-    return keyed.last_row(click_cells(spark, base), PATTERN_HOT_USER)
+    return keyed.last_row(_stored_cells(spark, base), PATTERN_HOT_USER)
 
 
 def increment_counters(spark: SparkSession, base: str, cut: str = "2026-03-08") -> DataFrame:
@@ -122,7 +124,8 @@ def increment_counters(spark: SparkSession, base: str, cut: str = "2026-03-08")
     The counters and the +1 deltas come from the click table; one extra
     delta of -1 shows that signed amounts work.
     """
-    clicks = logs.clean_log(read_table(spark, base, "log_lines"))
+    clicks = written(logs.clean_log(read_table(spark, base, "log_lines")).select(
+        "time", "app_user_id", "extra_id"), "item_clicks")
     before = clicks.filter(F.col("time") < cut)
     after = clicks.filter(F.col("time") >= cut)
     counters = logs.extra_id_counts(before).select(
@@ -142,16 +145,14 @@ def increment_counters(spark: SparkSession, base: str, cut: str = "2026-03-08")
 
 def delete_rows(spark: SparkSession, base: str) -> DataFrame:
     """Click cells without the rows whose app user is empty, as a new snapshot."""
-    cells = click_cells(spark, base)
+    cells = _stored_cells(spark, base)
     keys = cells.filter((F.col("qualifier") == "app_user_id") & (F.col("value") == ""))
-    path = new_path(spark, "click_cells_deleted")
-    keyed.delete_rows(cells, keys).write.parquet(path)
-    return spark.read.parquet(path)
+    return written(keyed.delete_rows(cells, keys), "click_cells_deleted")
 
 
 def delete_cells(spark: SparkSession, base: str) -> DataFrame:
     """Drop empty referrer cells, and the whole family of login rows."""
-    cells = click_cells(spark, base)
+    cells = _stored_cells(spark, base)
     empty_ref = cells.filter((F.col("qualifier") == "referrer_url") & (F.col("value") == "")).select(
         "rowkey", "family", "qualifier")
     logins = cells.filter((F.col("qualifier") == "event") & (F.col("value") == "login")).select(

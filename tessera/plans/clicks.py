@@ -23,8 +23,9 @@ def _lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def log_clean(spark: SparkSession, base: str) -> DataFrame:
-    """The 14-column click table from all log lines (time in UTC)."""
-    return logs.clean_log(_lines(spark, base))
+    """The 14-column click table from all log lines (time in UTC), with the reject table written beside it."""
+    clicks, _ = logs.write_clean_log(_lines(spark, base), new_path(spark, "clean_log"))
+    return clicks
 
 
 def log_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -62,7 +63,7 @@ def log_route_warehouse(spark: SparkSession, base: str) -> DataFrame:
 
 def log_route_keyed(spark: SparkSession, base: str) -> DataFrame:
     """Keyed layout of clean clicks: extra parsed to its id, fromtype last."""
-    return logs.route_keyed(log_clean(spark, base))
+    return logs.route_keyed(logs.clean_log(_lines(spark, base)))
 
 
 def reject_reason_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -85,7 +86,7 @@ def backfill_user_id(spark: SparkSession, base: str) -> DataFrame:
 
 def lookback_clicks(spark: SparkSession, base: str, as_of: str = "2026-03-14", days: int = 7) -> DataFrame:
     """Clicks of the ``days`` days up to ``as_of`` (both ends included)."""
-    kept = logs.lookback(log_clean(spark, base), as_of, days)
+    kept = logs.lookback(logs.clean_log(_lines(spark, base)), as_of, days)
     return kept.select("timestr", "offsetNum", "app_user_id", "time", "event", "extra_id")
 
 
@@ -111,7 +112,7 @@ def preview_clicks(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
 def sql_over_views(spark: SparkSession, base: str) -> DataFrame:
     """SQL over a registered view of the clicks: clicks per day and platform."""
     view = f"clicks_{new_path(spark, 'v').rsplit('-', 1)[1]}"
-    log_clean(spark, base).createOrReplaceTempView(view)
+    logs.clean_log(_lines(spark, base)).createOrReplaceTempView(view)
     return spark.sql(
         f"""
         SELECT substr(time, 1, 10) AS day, fromtype,

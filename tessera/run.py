@@ -4,7 +4,8 @@
 
 ``--job`` is the name of a job function in one of the ``tessera.plans``
 modules; ``--list`` prints them.  The result is written as Parquet
-(``--format`` chooses another writer format).
+(``--format`` chooses another writer format).  Reports that a job makes on its
+way, such as class counts or a model's figures, are shown on standard error.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 
 import tessera.plans
@@ -47,6 +49,8 @@ def main(argv=None) -> None:
         return
     from pyspark.sql import SparkSession
 
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("tessera").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables)
     result.write.mode("overwrite").format(args.format).save(args.out)

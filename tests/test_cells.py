@@ -29,6 +29,13 @@ def test_cell_queries_match_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), duck(sf001).execute(sql).fetchall())
 
 
+@pytest.mark.parametrize("query", [cells.get_click_rows, cells.scan_page, cells.last_row, cells.increment_counters,
+                                   cells.delete_rows, cells.delete_cells], ids=lambda q: q.__name__)
+def test_jobs_that_use_cells_twice_read_a_written_copy(spark, sf001, query):
+    files = query(spark, sf001).inputFiles()
+    assert files and not any("log_lines" in f for f in files)
+
+
 def _cells(spark, rows):
     return spark.createDataFrame(rows, "rowkey string, family string, qualifier string, value string")
 

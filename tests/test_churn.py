@@ -1,4 +1,5 @@
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, multiset
@@ -34,6 +35,20 @@ def test_churn_model_beats_bar_and_reloads_identically(spark, sf001):
     assert multiset(model.drop("depth").collect()) == multiset(reloaded.collect())
 
 
+def test_churn_job_flags_right_predictions_and_keeps_its_outputs(spark, sf001, tmp_path, caplog):
+    caplog.set_level("INFO", "tessera")
+    out = str(tmp_path / "job")
+    rows = churn.run_churn_analysis(spark, spark.read.parquet(f"{sf001}/accounts.parquet"), out).collect()
+    assert rows and all(r.flag == int(r.prediction == r.label) for r in rows)
+    held_out = churn.split_train_test(spark, sf001).filter("part = 'test'")
+    assert multiset((r.account_id,) for r in rows) == multiset((r.account_id,) for r in held_out.collect())
+    assert spark.read.parquet(f"{out}/predictions").count() == len(rows)
+    assert {"label", "prediction"} <= set(PipelineModel.load(f"{out}/model").transform(
+        churn_ml.churn_features(spark.read.parquet(f"{sf001}/accounts.parquet"))).columns)
+    for report in ("churn=True", "confusion", "areas"):
+        assert report in caplog.text
+
+
 def test_binary_curves_against_brute_force(spark):
     rows = [(0.9, 1.0), (0.8, 0.0), (0.8, 1.0), (0.5, 0.0), (0.3, 1.0), (0.1, 0.0), (0.1, 0.0)]
     df = spark.createDataFrame(rows, "score double, label double")

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck
+from conftest import assert_same_rows, duck, multiset
 from tessera.operators import logs
 from tessera.plans import clicks
 
@@ -90,12 +90,24 @@ def test_json_with_blanks_after_colon(spark):
 
 
 def test_clean_plan_has_no_shuffle_or_python(spark, sf001):
-    df = clicks.log_clean(spark, sf001)
+    df = logs.clean_log(spark.read.parquet(f"{sf001}/log_lines.parquet"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_one_pass_writes_clicks_and_rejects(spark, sf001, tmp_path):
+    lines = spark.read.parquet(f"{sf001}/log_lines.parquet")
+    good, bad = logs.write_clean_log(lines, str(tmp_path / "log"))
+    assert_same_rows(good, duck(sf001).execute(clicks.LOG_CLEAN_SQL).fetchall())
+    assert bad.count() and multiset(bad.collect()) == multiset(logs.log_rejects(lines).collect())
+
+
+def test_one_pass_over_an_empty_log(spark, tmp_path):
+    good, bad = logs.write_clean_log(_lines(spark, "no message").limit(0), str(tmp_path / "log"))
+    assert good.columns == list(logs.CLICK_COLUMNS) and not good.count() and not bad.count()
+
+
 def test_extract_embedded_needs_no_envelope(spark):
     line = 'junk prod junk {"msgs":[{"time":1704067207000,"event":"x"}]} trailing'
     out = logs.extract_embedded(_lines(spark, line)).collect()

@@ -80,6 +80,27 @@ def test_export_lines_sorted(spark, sf001):
     assert users == sorted(users) and len(set(users)) == len(users)
 
 
+def test_recommended_titles_and_lines(spark):
+    movies = spark.createDataFrame([(1, 0.5, "One, two"), (2, None, "Two")], "movie_id int, score double, title string")
+    top = spark.createDataFrame([("b", 2, 1), ("b", 1, 2), ("a", 1, 9), ("a", 2, 1)], "user string, rank int, movie_id int")
+    titled = relational.lookup_titles(top, movies, "movie_id")
+    assert {(r.user, r["rank"]): r.title for r in titled.collect()} == {
+        ("b", 2): "One, two", ("b", 1): "Two", ("a", 1): "", ("a", 2): "One, two"}
+    assert [r.line for r in relational.export_ranked_lists(titled).collect()] == ["a:,One, two", "b:Two,One, two"]
+    tuples = relational.export_ranked_lists(titled, style=1, item_id="movie_id")
+    assert [r.line for r in tuples.collect()] == ["(a,9:,1:One, two)", "(b,2:Two,1:One, two)"]
+
+
+def test_every_user_gets_five_titled_movies(spark, sf001):
+    top = ratings.recommend_top5(spark, sf001).collect()
+    titles = {r.movie_id: r.title for r in spark.read.parquet(f"{sf001}/movies.parquet").collect()}
+    assert all(r.title == (titles.get(r.movie_id) or "") for r in top)
+    users = ratings.prepare_ratings(spark, sf001).select("user").distinct().count()
+    assert len(top) == 5 * users
+    lines = [r.line for r in ratings.export_ranked_tuples(spark, sf001).collect()]
+    assert len(lines) == users and all(line.startswith("(") and line.endswith(")") for line in lines)
+
+
 def test_grids(spark, sf001):
     ex = {(r["rank"], r.reg): r.mse for r in ratings.als_grid_explicit(spark, sf001).collect()}
     assert len(ex) == 6

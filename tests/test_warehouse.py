@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck, multiset
 from tessera.operators import logs
 from tessera.plans import clicks, database, warehouse
-from tessera.sources import datasets, text
+from tessera.sources import datasets, jdbc, text
 
 ORACLES = [
     (warehouse.daily_log_load, warehouse.DAILY_LOAD_SQL),
@@ -29,6 +29,17 @@ def test_warehouse_queries_match_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), duck(sf001).execute(sql).fetchall())
 
 
+def test_append_commits_every_batch(spark):
+    url = jdbc.embedded_url("appended_batches")
+    spark.createDataFrame([], "id int").write.option("createTableColumnTypes", "id INT").jdbc(
+        url, "numbers", properties={"driver": jdbc.DERBY_DRIVER})
+    # a made-up bad row in the third batch of three rows: too wide for the column
+    rows = spark.range(9).coalesce(1).select(F.when(F.col("id") == 7, 1 << 40).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception):
+        jdbc.jdbc_append(rows, url, "numbers", 3, jdbc.DERBY_DRIVER)
+    assert {r.id for r in jdbc.jdbc_read(spark, url, "numbers", jdbc.DERBY_DRIVER).collect()} >= set(range(6))
+
+
 def test_published_messages_parse_back_to_clicks(spark, sf001):
     msgs = warehouse.publish_clicks(spark, sf001).collect()
     assert all(m.key is None for m in msgs)
