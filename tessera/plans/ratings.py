@@ -11,7 +11,7 @@ from tessera.ml import recommend as rec
 from tessera.operators import movies, relational
 from tessera.operators.reviews import filter_field_count
 from tessera.session import new_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, written
 
 log = logging.getLogger(__name__)
 
@@ -95,9 +95,14 @@ def recommend_top5(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 
 def export_ranked_lists(spark: SparkSession, base: str) -> DataFrame:
     """One line per user, ``user:title1,...,title5``, sorted by user and written as text."""
-    lines = relational.export_ranked_lists(recommend_top5(spark, base))
-    path = new_path(spark, "ranked_lists")
-    lines.select("line").write.text(path)
+    return _write_lines(recommend_top5(spark, base), new_path(spark, "ranked_lists"))
+
+
+def _write_lines(top: DataFrame, path: str) -> DataFrame:
+    """Write the ranked lines of ``top`` as text to ``path`` and return them by user."""
+    # scoring every user against every movie is the costly part, so it is done once
+    lines = written(relational.export_ranked_lists(top), "ranked_lines").orderBy("user")
+    lines.select("line").write.mode("overwrite").text(path)
     return lines
 
 
@@ -172,9 +177,7 @@ def run_recommendations(spark: SparkSession, lines: DataFrame, movies: DataFrame
     rec.save_model(model, dictionary, f"{out_dir}/model")
     model, dictionary = rec.load_model(spark, f"{out_dir}/model")
     top = relational.lookup_titles(rec.top_k(model, dictionary, k), movies, "movie_id")
-    lists = relational.export_ranked_lists(top)
-    lists.select("line").write.mode("overwrite").text(f"{out_dir}/lists")
-    return lists
+    return _write_lines(top, f"{out_dir}/lists")
 
 
 def recommend_for_users(spark: SparkSession, base: str) -> DataFrame:
