@@ -2,7 +2,8 @@
 
 A notice with at most k edits, cut into k + 1 pieces, always keeps one piece
 unchanged.  The pieces are searched exactly; around each hit the ``regex`` library
-matches the whole notice with a bounded number of errors and gives its span.
+matches the whole notice with a bounded number of errors and gives its span.  The
+words that tell one license from another tolerate fewer errors than lie between them.
 """
 
 from __future__ import annotations
@@ -19,11 +20,23 @@ from tessera.llm.texts import map_texts, text_slices
 
 @dataclass(frozen=True)
 class Notice:
-    """A phrase of lower-case words, the label it gives and the edits it tolerates."""
+    """A phrase of lower-case words, the label it gives and the edits it tolerates.
+
+    ``deciding`` pairs words of the phrase, in their order, with the pattern that must stand for them.
+    """
 
     phrase: str
     label: str
     edits: int = 0
+    deciding: tuple[tuple[str, str], ...] = ()
+
+    def pattern(self) -> str:
+        """The most similar text; each part between deciding words may have all the edits."""
+        parts, rest = [], self.phrase
+        for words, pattern in (*self.deciding, ("", "")):
+            before, _, rest = rest.partition(words) if words else (rest, "", "")
+            parts += [f"(?:{regex.escape(before, literal_spaces=True)}){{e<={self.edits}}}" if before else "", pattern]
+        return "(?be)" + "".join(parts)
 
 
 #: Phrases that count only when their words stand exactly.
@@ -33,15 +46,23 @@ PHRASES = (
     Notice("all rights reserved", "reserved"),
 )
 
+#: A name of three letters is told from longer words by its ends; a blank there may be missing.
+_MIT = ("mit", r"(?<= |the)(?:mit){e<=1}(?= |lic)")
+#: Apple's name is three edits away.
+_APACHE = ("apache", r"(?:apache){e<=2}")
+#: Version 2 with or without its zero, but no other number before or after the point.
+_VERSION_2 = ("2 0", r"(?<![0-9])(?<![0-9] )2(?! ?[1-9] )(?: 0){e<=2}")
+_MOZILLA = ("mozilla", r"(?:mozilla){e<=3}")
+
 #: Short notices that may be misspelt.
 NOTICES = (
-    Notice("released under the mit license", "mit", 3),
+    Notice("released under the mit license", "mit", 3, (_MIT,)),
     Notice("permission is hereby granted free of charge to any person obtaining a copy", "mit", 6),
-    Notice("licensed under the apache license version 2 0", "apache-2.0", 4),
+    Notice("licensed under the apache license version 2 0", "apache-2.0", 4, (_APACHE, _VERSION_2)),
     Notice("licensed under the gnu general public license", "gpl", 4),
     Notice("redistribution and use in source and binary forms with or without modification", "bsd", 6),
     Notice("this work is licensed under a creative commons attribution", "cc-by", 5),
-    Notice("subject to the terms of the mozilla public license", "mpl", 4),
+    Notice("subject to the terms of the mozilla public license", "mpl", 4, (_MOZILLA,)),
     Notice("all rights reserved", "reserved", 2),
 )
 
@@ -61,8 +82,7 @@ class NoticeSearch:
     def __init__(self, phrases: tuple[Notice, ...], notices: tuple[Notice, ...]):
         self.notices = [*phrases, *notices]
         self.exact = len(phrases)
-        self.patterns = [regex.compile(f"(?be)(?:{regex.escape(n.phrase, literal_spaces=True)}){{e<={n.edits}}}")
-                         for n in self.notices]
+        self.patterns = [regex.compile(n.pattern()) for n in self.notices]
         self.seeds: dict[str, list[tuple[int, int]]] = {}
         for i, notice in enumerate(self.notices):
             phrase = f" {notice.phrase} " if i < self.exact else notice.phrase
@@ -88,7 +108,8 @@ class NoticeSearch:
             done = -1
             for start in sorted(starts):
                 low, high = max(done, start - notice.edits, 0), start + len(notice.phrase) + 2 * notice.edits
-                if low < high and start + notice.edits >= done and (hit := self.patterns[i].search(line, low, high)):
+                if low < high and start + notice.edits >= done and (hit := self.patterns[i].search(line, low, high)) \
+                        and sum(hit.fuzzy_counts) <= notice.edits:
                     found.append((i, hit.start(), hit.end(), sum(hit.fuzzy_counts)))
                     done = hit.end()
         return found

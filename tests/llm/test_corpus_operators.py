@@ -298,6 +298,25 @@ def test_license_notices_with_typing_errors(spark):
     assert (got[13].n_base, got[13].last_word) == (2, 3) and got[7].n_words == 25_000
 
 
+def test_deciding_words_tell_licenses_apart():
+    search = licenses.NoticeSearch(licenses.PHRASES, licenses.NOTICES)
+
+    def labels(text):
+        return {search.notices[i].label for i, *_ in search.places(licenses.plain_words(text))}
+    # made-up notices: other names and versions, then misspelt ones
+    for name in ("GPL", "BSD", "ISC", "MPL", "NIST", "permit"):
+        assert labels(f"Released under the {name} license.") == set()
+    for name in ("Apache License, Version 1.1", "Apache License, Version 1.0. 2 files", "Apple License, Version 2.0"):
+        assert labels(f"Licensed under the {name}") == set()
+    assert labels("subject to the terms of the Nokia Public License") == set()
+    for text in ("released under the mitt license", "Relaesed under the MIT Licence", "released under themit license"):
+        assert labels(text) == {"mit"}
+    for name in ("Apahce License, Version 2.0", "Apache Licence, Version 2", "Apache License, Version 2.0. 1 file"):
+        assert labels(f"Licensed under the {name}") == {"apache-2.0"}
+    # each part is within its bound, the whole notice is not
+    assert labels("relaesed undr the mit licenze") == labels("relaesed udner the mit lisence") == set()
+
+
 def test_archive_derivatives_round_trip(spark, tmp_path):
     page = "<title>A &amp; B</title><script>x()</script><p>Grüße <b>all</b><p><a href='/next'>on</a>"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nX-Own: 1\r\n\r\n{page}"
