@@ -114,19 +114,23 @@ def judge_urls(pages: DataFrame, sites: Sequence[SiteRule], blocked: Sequence[st
 
     The longest site rule that fits decides; of equal ones the first listed.
     Where none fits, ``verdict`` is block if a glob of ``blocked`` matches
-    ``.host/path``, else allow.  A null URL has an empty host and path.
+    ``.host/path``, else allow.  For these globs an empty path is ``/``, as a home
+    page may be written without it.  A null URL has an empty host and path.
     """
-    automaton = GlobAutomaton([*(site_tokens(s.site) for s in sites), *map(glob_tokens, blocked)])
+    site_globs = GlobAutomaton([site_tokens(s.site) for s in sites])
+    blocked_globs = GlobAutomaton([glob_tokens(g) for g in blocked])
     by_length = sorted(range(len(sites)), key=lambda i: -len(sites[i].site))
     kind = pages.schema[key].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             hosts, paths = (batch.column(c).to_pylist() for c in ("host", "path"))
-            found = automaton.match([b"." + h.encode("utf-8", "surrogatepass") + bytes([_CUT])
-                                     + p.encode("utf-8", "surrogatepass") for h, p in zip(hosts, paths)])
-            rules, verdicts = [None] * len(hosts), np.where(found[:, len(sites):].any(axis=1), "block", "allow").tolist()
-            for i in np.flatnonzero(found[:, :len(sites)].any(axis=1)).tolist():
+            addresses = [b"." + h.encode("utf-8", "surrogatepass") + bytes([_CUT])
+                         + p.encode("utf-8", "surrogatepass") for h, p in zip(hosts, paths)]
+            found = site_globs.match(addresses)
+            bad = blocked_globs.match([a if p else a + b"/" for a, p in zip(addresses, paths)]).any(axis=1)
+            rules, verdicts = [None] * len(hosts), np.where(bad, "block", "allow").tolist()
+            for i in np.flatnonzero(found.any(axis=1)).tolist():
                 best = next(r for r in by_length if found[i, r])
                 rules[i], verdicts[i] = sites[best].site, "allow" if sites[best].allow else "block"
             yield pa.RecordBatch.from_arrays(

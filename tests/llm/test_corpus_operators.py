@@ -288,6 +288,16 @@ def test_longest_site_rule_decides(spark):
     assert [r.rule for r in rows] == ["example.org/es/", "org/", "org/"] + [None] * 5 and rows[1].host == "example.org"
 
 
+def test_home_pages_without_a_slash_are_judged(spark):
+    cases = {"http://my-casino.com": "block", "http://my-casino.com?x=1": "block", "http://my-casino.com#top": "block",
+             "http://plain.com": "allow", "http://casino.org": "block", "http://casino.org/": "allow"}
+    pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
+    rows = urls.judge_urls(pages, [urls.SiteRule("org/", True)]).orderBy("page_id").collect()
+    assert [r.verdict for r in rows] == list(cases.values())
+    assert [r.path for r in rows] == [""] * 5 + ["/"] and [r.rule for r in rows] == [None] * 5 + ["org/"]
+    assert urls.judge_urls(pages, [], []).where("verdict = 'allow'").count() == len(cases)
+
+
 def test_license_notices_with_typing_errors(spark):
     rows = [*ODD, "x (CC-BY) All rights, reserved. General Public License", "Relaesed under the MIT Licence", "accc bye all right",
             "all rights reserved all rights reserved"]
