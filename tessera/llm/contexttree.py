@@ -234,7 +234,8 @@ def score_texts(docs: DataFrame, teaches: Column, depth: int = DEPTH, bits: int
     """Score every text of ``docs`` with what the rows where ``teaches`` is true hold.
 
     Texts are coded as their lower-cased words with one blank between them, then
-    an end mark; a null text has only the end.  Columns: ``doc_id``; ``n_tokens``
+    an end mark; a null text has only the end.  Every row gives one row, also where
+    ``doc_id`` is null or repeated.  Columns: ``doc_id``; ``n_tokens``
     (words and the end), ``n_known`` (of them in the training texts),
     ``train_tokens``; ``base_score``, the log10 probability under add-one word
     frequencies; ``score``, that of the context tree; ``bits_per_byte``.
@@ -276,21 +277,23 @@ def score_texts(docs: DataFrame, teaches: Column, depth: int = DEPTH, bits: int
                 else np.zeros(len(lines))
             count = np.bincount(owner[here], n[here], len(lines)).astype(np.int64) if here.any() \
                 else np.zeros(len(lines), np.int64)
-            rest, ids = ~here, part.column("doc_id")
+            rest, number = ~here, part.column("row").to_numpy()
             # one row for the document, and one for each word and byte sequence to look up
             rows = np.concatenate([np.arange(len(lines)), owner[rest], rare_owner])
             empty = np.zeros(len(rows) - len(lines))
             fill = lambda x: pa.array(np.concatenate([x, empty.astype(x.dtype)]))
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows)),
+                [pa.array(number[rows]), pa.concat_arrays([ids := part.column("doc_id"), pa.nulls(len(empty), ids.type)]),
                  pa.array(np.repeat(np.array([_TEXT, _WORD, _GRAM], np.int32), [len(lines), rest.sum(), len(rare_gram)])),
                  pa.array(np.concatenate([_place(np.arange(len(lines)) + 1, 63), word[rest], rare_gram])),
                  pa.array(np.concatenate([np.zeros(len(lines), np.int64), n[rest], rare_times])),
                  fill(np.bincount(owner, n, len(lines)).astype(np.int64)), fill(count), fill(gain), fill(score), fill(sizes)],
-                ["doc_id", "kind", "key", "times", "n_tokens", "known", "gain", "score", "bytes"])
+                ["row", "doc_id", "kind", "key", "times", "n_tokens", "known", "gain", "score", "bytes"])
 
-    rows = map_texts(docs.select("doc_id", "text"), run, f"doc_id {kind}, kind int, key long, times long, "
-                     "n_tokens long, known long, gain double, score double, bytes long")
+    # stored, since a task that runs again may number its rows in another order
+    numbered = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+    rows = store(map_texts(numbered, run, f"row long, doc_id {kind}, kind int, key long, times long, "
+                           "n_tokens long, known long, gain double, score double, bytes long"), "scored-texts")
     values = words.select(F.lit(_WORD).alias("kind"), "key", F.log10(F.col("seen") + 1.0).alias("value")).unionByName(
         costs.select(F.lit(_GRAM).alias("kind"), "key", F.col("cost").alias("value")))
 
@@ -298,8 +301,8 @@ def score_texts(docs: DataFrame, teaches: Column, depth: int = DEPTH, bits: int
         return F.sum(F.when((F.col("kind") == kind) & F.col("value").isNotNull(), value).otherwise(0))
 
     each = F.col("times") * F.col("value")
-    found = rows.join(values, ["kind", "key"], "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), (F.sum("known") + looked_up(_WORD, F.col("times"))).alias("n_known"),
+    found = rows.join(values, ["kind", "key"], "left").groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), (F.sum("known") + looked_up(_WORD, F.col("times"))).alias("n_known"),
         (F.sum("gain") + looked_up(_WORD, each)).alias("gain"), (F.sum("score") + looked_up(_GRAM, each)).alias("score"),
         F.sum("bytes").alias("bytes"))
     return found.select(

@@ -228,6 +228,15 @@ def test_scores_and_word_baseline(spark):
     assert untaught.n_known == 0 and math.isclose(untaught.bits_per_byte, 8, rel_tol=1e-6)
 
 
+def test_rows_with_one_id_are_scored_apart(spark):
+    rows = [(7, "the cat sat"), (7, "the dog"), (None, "a mat"), (None, None), (7, "the dog"), (8, "the cat sat")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = contexttree.score_texts(docs, F.lit(True), bits=4).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 3), (7, 3), (7, 3), (7, 4), (8, 4)]
+    same = [r.score for r in found if r.n_tokens == 4]
+    assert math.isclose(*same, rel_tol=1e-5)
+
+
 def test_costs_mix_all_depths(spark):
     """Every byte's cost equals the mix of its contexts' estimates, from the longest seen to the empty one."""
     docs = docs_of(spark, ["abracadabra abra", "cab abba zebra"])
