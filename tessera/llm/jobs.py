@@ -7,13 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import contamination, contexttree, fingerprints, languages, licenses, lines, packing, quality, urls
+from tessera.llm import contamination, contexttree, fingerprints, languages, licenses, lines, packing, quality, tokenfiles, urls
 from tessera.llm.texts import id_remainder
+from tessera.session import new_path
 from tessera.sources.tables import read_table
 
 #: Shingle words and greatest bit distance of near-duplicate documents.
 SHINGLE_WORDS, MAX_BITS = 4, 4
-VOCABULARY = "word_bpe_49k.json"
+VOCABULARY, BYTE_VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.json"
+#: Id that ends every document in the token files.
+FILE_END_ID = 2
 SITE_RULES = (
     urls.SiteRule("org/", True),
     urls.SiteRule("example.org/es/", False),
@@ -23,9 +26,9 @@ SITE_RULES = (
 )
 
 
-def tokenizer_file() -> str:
+def tokenizer_file(name: str = VOCABULARY) -> str:
     """The vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,3 +86,10 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """License notices and their places in every document."""
     return licenses.scan_licenses(read_table(spark, folder, "documents"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents as binary files and report what the files hold for each."""
+    files = new_path(spark, "token-files")
+    tokenfiles.write_token_files(read_table(spark, folder, "documents"), tokenizer_file(BYTE_VOCABULARY), files, FILE_END_ID)
+    return tokenfiles.read_token_files(spark, files)
