@@ -277,23 +277,23 @@ def score_texts(docs: DataFrame, teaches: Column, depth: int = DEPTH, bits: int
                 else np.zeros(len(lines))
             count = np.bincount(owner[here], n[here], len(lines)).astype(np.int64) if here.any() \
                 else np.zeros(len(lines), np.int64)
-            rest, number = ~here, part.column("row").to_numpy()
+            rest, copy = ~here, part.column("copy").to_numpy()
             # one row for the document, and one for each word and byte sequence to look up
             rows = np.concatenate([np.arange(len(lines)), owner[rest], rare_owner])
             empty = np.zeros(len(rows) - len(lines))
             fill = lambda x: pa.array(np.concatenate([x, empty.astype(x.dtype)]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(number[rows]), pa.concat_arrays([ids := part.column("doc_id"), pa.nulls(len(empty), ids.type)]),
+                [part.column("doc_id").take(pa.array(rows)), pa.array(copy[rows]),
                  pa.array(np.repeat(np.array([_TEXT, _WORD, _GRAM], np.int32), [len(lines), rest.sum(), len(rare_gram)])),
                  pa.array(np.concatenate([_place(np.arange(len(lines)) + 1, 63), word[rest], rare_gram])),
                  pa.array(np.concatenate([np.zeros(len(lines), np.int64), n[rest], rare_times])),
                  fill(np.bincount(owner, n, len(lines)).astype(np.int64)), fill(count), fill(gain), fill(score), fill(sizes)],
-                ["row", "doc_id", "kind", "key", "times", "n_tokens", "known", "gain", "score", "bytes"])
+                ["doc_id", "copy", "kind", "key", "times", "n_tokens", "known", "gain", "score", "bytes"])
 
-    # stored, since a task that runs again may number its rows in another order
-    numbered = docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-    rows = store(map_texts(numbered, run, f"row long, doc_id {kind}, kind int, key long, times long, "
-                           "n_tokens long, known long, gain double, score double, bytes long"), "scored-texts")
+    # rows with equal ids and texts score alike: they are counted here and told apart again at the end
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("copy"))
+    rows = map_texts(hashed, run, f"doc_id {kind}, copy long, kind int, key long, times long, "
+                     "n_tokens long, known long, gain double, score double, bytes long")
     values = words.select(F.lit(_WORD).alias("kind"), "key", F.log10(F.col("seen") + 1.0).alias("value")).unionByName(
         costs.select(F.lit(_GRAM).alias("kind"), "key", F.col("cost").alias("value")))
 
@@ -301,11 +301,14 @@ def score_texts(docs: DataFrame, teaches: Column, depth: int = DEPTH, bits: int
         return F.sum(F.when((F.col("kind") == kind) & F.col("value").isNotNull(), value).otherwise(0))
 
     each = F.col("times") * F.col("value")
-    found = rows.join(values, ["kind", "key"], "left").groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"), (F.sum("known") + looked_up(_WORD, F.col("times"))).alias("n_known"),
+    found = rows.join(values, ["kind", "key"], "left").groupBy("doc_id", "copy").agg(
+        F.sum((F.col("kind") == _TEXT).cast("int")).cast("int").alias("copies"),
+        F.sum("n_tokens").alias("n_tokens"), (F.sum("known") + looked_up(_WORD, F.col("times"))).alias("n_known"),
         (F.sum("gain") + looked_up(_WORD, each)).alias("gain"), (F.sum("score") + looked_up(_GRAM, each)).alias("score"),
         F.sum("bytes").alias("bytes"))
-    return found.select(
+    counted = {c: F.expr(f"{c} div copies") for c in ("n_tokens", "n_known", "bytes")}
+    found = found.withColumns(counted | {c: F.col(c) / F.col("copies") for c in ("gain", "score")})
+    return found.withColumn("copy", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select(
         "doc_id", "n_tokens", "n_known", F.lit(total.n).cast("long").alias("train_tokens"),
         (F.col("gain") - F.col("n_tokens") * math.log10(total.n + total.v + 1)).alias("base_score"),
         "score", (-F.col("score") / math.log10(2) / F.col("bytes")).alias("bits_per_byte"))
