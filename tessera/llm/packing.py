@@ -50,7 +50,7 @@ class ChunkIds(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         word = chunk.rstrip(_MARKS)
-        if word and len(word) < len(chunk) and word.isalpha():
+        if word and len(word) < len(chunk) and word.isalpha() and ord(word[-1]) in self.letters:
             ids = self[word] + self[chunk[len(word):]]
         elif chunk.isalpha() and (chunk.isascii() or self.letters.keys() >= set(map(ord, chunk))):
             ids = b"".join([t.id.to_bytes(4, "little") for t in self.merge(chunk.translate(self.letters))])
