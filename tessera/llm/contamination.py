@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tessera.llm.texts import map_texts, text_slices
 
@@ -57,14 +58,19 @@ class PassageIndex:
     owner: np.ndarray
     place: np.ndarray
     present: np.ndarray
+    short: dict[bytes, list]
 
 
 def index_passages(passages: list[tuple[object, bytes]], edit_rate: float = EDIT_RATE) -> PassageIndex:
-    """Index passages of at least ``GRAM`` bytes; shorter ones carry too little evidence and are left out.
+    """Index passages; those under ``GRAM`` bytes hold no q-gram and are kept for an exact search.
 
     The edit budget is ``edit_rate`` of the length, less where the lemma would
     otherwise ask for no shared q-gram at all.
     """
+    short: dict[bytes, list] = {}
+    for i, p in passages:
+        if 0 < len(p) < GRAM:
+            short.setdefault(p, []).append(i)
     passages = [(i, p) for i, p in passages if len(p) >= GRAM]
     sizes = np.array([len(p) for _, p in passages], np.int64)
     edits = np.minimum((sizes * edit_rate).astype(np.int64), (sizes - GRAM) // GRAM)
@@ -76,7 +82,19 @@ def index_passages(passages: list[tuple[object, bytes]], edit_rate: float = EDIT
     present = np.zeros(1 << _FILTER_BITS, bool)
     present[flat >> np.uint64(64 - _FILTER_BITS)] = True
     return PassageIndex([i for i, _ in passages], [p for _, p in passages], edits,
-                        sizes + 1 - GRAM - edits * GRAM, flat[order], owner[order], place[order], present)
+                        sizes + 1 - GRAM - edits * GRAM, flat[order], owner[order], place[order], present, short)
+
+
+def _short_passages(line: bytes, short: dict[bytes, list]) -> list[tuple[object, int, int, int]]:
+    """The first place of each short passage that stands as whole words in ``line``."""
+    found, sizes, at = {}, sorted({len(p) for p in short}), 0
+    for word in line.split(b" "):
+        for size in sizes:
+            piece = line[at:at + size]
+            if piece in short and line[at + size:at + size + 1] in b" " and at + size <= len(line):
+                found.setdefault(piece, at)
+        at += len(word) + 1
+    return [(i, 0, at, at + len(p)) for p, at in found.items() for i in short[p]]
 
 
 def _bands(line: bytes, index: PassageIndex) -> list[tuple[int, int]]:
@@ -138,13 +156,16 @@ def align(line: bytes, passage: bytes, diagonal: int, edits: int) -> tuple[int,
 def find_passages(text: str | None, index: PassageIndex) -> list[tuple[object, int, int, int]]:
     """(passage id, edits, start, end) of the best occurrence of each passage in the plain text."""
     line = plain(text)
+    exact = _short_passages(line, index.short) if index.short else []
+    if not index.ids:
+        return exact
     best: dict[int, tuple[int, int, int]] = {}
     for owner, diagonal in _bands(line, index):
         if best.get(owner, (1,))[0] > 0:
             found = align(line, index.lines[owner], diagonal, int(index.edits[owner]))
             if found and found < best.get(owner, (1 << 62,)):
                 best[owner] = found
-    return [(index.ids[o], *found) for o, found in sorted(best.items())]
+    return [(index.ids[o], *found) for o, found in sorted(best.items())] + exact
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str) -> Iterator[list[tuple[object, bytes]]]:
@@ -168,11 +189,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, edit_rate: flo
     ``start`` and ``end`` are byte places in that plain form of the document.
     The best occurrence of each passage is returned.  Every document is
     searched for every passage; a benchmark above ``BLOCK_BYTES`` is searched
-    in blocks of that size.  Null and empty texts hold nothing.
+    in blocks of that size.  A passage under ``GRAM`` bytes must stand unedited as whole words.  Null and empty texts hold nothing.
     """
     kinds = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, edits int, start long, end long"
-    rows = docs.select("doc_id", "text")
+    rows, item_type = docs.select("doc_id", "text"), to_arrow_type(benchmark.schema["item_id"].dataType)
     found = None
     for block in _blocks(benchmark, "item_id", "text"):
         def run(batches: Iterator[pa.RecordBatch], block=block) -> Iterator[pa.RecordBatch]:
@@ -180,11 +201,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, edit_rate: flo
             for part in text_slices(batches):
                 ids = part.column("doc_id")
                 hits = [(i, *hit) for i, text in enumerate(part.column("text").to_pylist())
-                        for hit in (find_passages(text, index) if index.ids else [])]
+                        for hit in find_passages(text, index)]
                 if hits:
                     at, items, edits, starts, ends = zip(*hits)
                     yield pa.RecordBatch.from_arrays(
-                        [ids.take(pa.array(at)), pa.array(items), pa.array(edits, pa.int32()),
+                        [ids.take(pa.array(at)), pa.array(items, item_type), pa.array(edits, pa.int32()),
                          pa.array(starts, pa.int64()), pa.array(ends, pa.int64())],
                         ["doc_id", "item_id", "edits", "start", "end"])
         part = map_texts(rows, run, schema)
@@ -199,6 +220,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
             index = index_passages(block, edit_rate)
             for part in text_slices(batches):
                 texts = part.column("text").to_pylist()
-                yield part.filter(pa.array([not index.ids or not find_passages(t, index) for t in texts], pa.bool_()))
+                yield part.filter(pa.array([not find_passages(t, index) for t in texts], pa.bool_()))
         docs = map_texts(docs, run, docs.schema)
     return docs

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -155,12 +156,18 @@ def detect_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_i
                      f"doc_id {kind}, lang_pred string, score double")
 
 
-def keep_languages(docs: DataFrame, model: LanguageModel, min_score: float, text: str = "text") -> DataFrame:
-    """The documents whose language is known with at least ``min_score``, all columns as they were."""
+def keep_languages(docs: DataFrame, model: LanguageModel, min_score: float, text: str = "text",
+                   short: int = 200) -> DataFrame:
+    """The documents whose language is known with at least ``min_score``, all columns as they were.
+
+    Few trigrams give a small cosine whatever the language, so a text of fewer than
+    ``short`` characters only needs a letter.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, text, 1 << 20):
             names, scores = _predict(part.column(text).to_pylist(), model)
             known = np.array([name != UNDETERMINED for name in names], bool)
-            yield part.filter(pa.array(known & (scores >= min_score)))
+            sizes = pc.fill_null(pc.utf8_length(part.column(text)), 0).to_numpy(zero_copy_only=False)
+            yield part.filter(pa.array(known & ((scores >= min_score) | (sizes < short))))
 
     return map_texts(docs, run, docs.schema)

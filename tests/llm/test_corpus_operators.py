@@ -350,3 +350,27 @@ def test_archive_derivatives_round_trip(spark, tmp_path):
     warc.write_records(made, str(tmp_path / "out"))
     back = [r.record.decode() for r in warc.read_records(spark, str(tmp_path / "out")).collect()]
     assert len(back) == 2 and all(any(text.split("\r\n", 1)[1] in b + "\r\n" for b in back) for text in (meta.record, text.record))
+
+
+def test_short_passages_are_found_as_whole_words(spark):
+    benchmark = spark.createDataFrame([(1, "Two words"), (2, "x"), (3, "two WORDS!"), (4, ""), (5, None)], "item_id int, text string")
+    docs = docs_of(spark, ["Here: two words, twice: two words", "two wordsmiths", "two  words", "ax xa", "x", None, ""])
+    found = contamination.contaminated_documents(docs, benchmark).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 0, 5, 14), (0, 3, 0, 5, 14), (2, 1, 0, 0, 9), (2, 3, 0, 0, 9), (4, 2, 0, 0, 1)]
+    assert [r.doc_id for r in contamination.drop_contaminated(docs, benchmark).orderBy("doc_id").collect()] == [1, 3, 5, 6]
+
+
+def test_short_texts_need_no_high_language_score(corpus):
+    model = languages.learn_languages(corpus)
+    first_words = corpus.where("text rlike '[a-z]'").withColumn("text", F.regexp_extract("text", "[a-z]+", 0))
+    assert languages.keep_languages(first_words, model, 0.05).count() == first_words.count()
+
+
+def test_packing_ids_of_letters_that_come_apart(vocabulary):
+    rng = random.Random(3)
+    tokenizer, known = Tokenizer.from_file(vocabulary), packing.ChunkIds(vocabulary)
+    # Turkish, Hindi, Hebrew and accented letters, whole and with combining marks
+    letters = "aGELDİıŞğéÉñü\u0301\u0308क\u093cखशׁבג.,!?-'\"() 12"
+    texts = ["GELDİ.", "क़,", "שׁ,"] + ["".join(rng.choice(letters) for _ in range(rng.randint(1, 9))) for _ in range(20_000)]
+    wrong = [t for t in texts if np.frombuffer(known.encode(t), "<u4").tolist() != tokenizer.encode(t, add_special_tokens=False).ids]
+    assert not wrong, wrong[:5]
