@@ -37,6 +37,11 @@ _GRAM, _WORD, _TEXT = 0, 1, 2
 _MIX = 0x9E3779B97F4A7C15
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """:func:`store`, packed tighter: these tables are many times larger than those of other jobs."""
+    return store(df, label, "zstd")
+
+
 def _line(text: str | None) -> bytes:
     """Lower-cased ASCII words with one blank between them."""
     return b" ".join(text.encode("utf-8", "surrogatepass").lower().split()) if text else b""
@@ -131,11 +136,12 @@ def weighted_levels(grams: DataFrame, depth: int = DEPTH) -> list[DataFrame]:
     level = rows.select("context", "seen", _decisions()).groupBy("context", "prefix").agg(
         F.sum(F.when(F.col("bit") == 0, F.col("seen")).otherwise(0)).alias("zeros"),
         F.sum(F.when(F.col("bit") == 1, F.col("seen")).otherwise(0)).alias("ones"))
-    level = level.select(_node(F.col("context"), F.col("prefix")).alias("key"), "zeros", "ones",
-                         _log_estimate(F.col("zeros"), F.col("ones")).alias("weighted"), F.lit(1.0).alias("own"))
+    level = level.select(_node(F.col("context"), F.col("prefix")).alias("key"), "zeros", "ones")
     found = []
     for d in range(depth, -1, -1):
-        level = store(level, f"context-level-{d}")
+        level = _stored(level, f"context-level-{d}")
+        if d == depth:  # what follows from the counts alone is not stored
+            level = level.withColumns({"weighted": _log_estimate(F.col("zeros"), F.col("ones")), "own": F.lit(1.0)})
         n = F.col("zeros") + F.col("ones")
         found.insert(0, level.select("key", n.alias("n"), ((F.col("ones") + 0.5) / (n + 1)).alias("one"), "own"))
         if d:
@@ -162,10 +168,10 @@ def mixed_levels(levels: list[DataFrame]) -> list[DataFrame]:
             level = level.withColumn("shorter", _shorter(d)).join(above, "shorter")
         else:
             level = level.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0)})
-        p = (F.col("mixed") + F.col("left") * F.col("one")).alias("p")
+        p = (F.col("mixed") + F.col("left") * F.col("one")).cast("float").alias("p")
         if d == len(levels) - 1:
-            return [*found, store(level.select("key", p), f"mixed-level-{d}")]
-        level = store(level.select(
+            return [*found, _stored(level.select("key", p), f"mixed-level-{d}")]
+        level = _stored(level.select(
             "key", p, (F.col("mixed") + F.col("left") * F.col("own") * F.col("one")).alias("mixed"),
             (F.col("left") * (1 - F.col("own"))).alias("left")), f"mixed-level-{d}")
         found.append(level.select("key", "p"))
@@ -188,7 +194,7 @@ def sequence_costs(grams: DataFrame, levels: list[DataFrame]) -> DataFrame:
     whole = levels[-1].groupBy(F.shiftrightunsigned("key", 8).alias("context")).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(255)), "p"))).alias("p"))
     seen = grams.where("seen > 0").join(whole, "context").select(
-        "key", sum(cost(F.col("p")[name], bit) for name, bit in map(_decision, range(8))).alias("cost"))
+        "key", sum(cost(F.col("p")[name], bit) for name, bit in map(_decision, range(8))).cast("float").alias("cost"))
     # a new sequence asks for its contexts of every length and takes the longest that was seen
     nodes = levels[0].withColumn("d", F.lit(0))
     for d in range(1, depth + 1):
@@ -199,7 +205,7 @@ def sequence_costs(grams: DataFrame, levels: list[DataFrame]) -> DataFrame:
         "gram", "prefix", "bit", F.inline(contexts)).join(nodes, ["d", "key"], "left").groupBy("gram", "prefix", "bit").agg(
         F.max(F.when(F.col("p").isNotNull(), F.struct("d", "p"))).alias("longest"))
     new = new.groupBy(F.col("gram").alias("key")).agg(
-        F.sum(cost(F.coalesce("longest.p", F.lit(0.5)), F.col("bit"))).alias("cost"))
+        F.sum(cost(F.coalesce("longest.p", F.lit(0.5)), F.col("bit"))).cast("float").alias("cost"))
     return seen.unionByName(new)
 
 
@@ -241,10 +247,10 @@ def score_texts(docs: DataFrame, teaches: Column, depth: int = DEPTH, bits: int
     frequencies; ``score``, that of the context tree; ``bits_per_byte``.
     """
     spark = docs.sparkSession
-    counts = store(corpus_counts(docs, teaches, depth), "corpus-counts")
+    counts = _stored(corpus_counts(docs, teaches, depth), "corpus-counts")
     grams = counts.where(F.col("kind") == _GRAM).drop("kind")
     levels = mixed_levels(weighted_levels(grams.where("seen > 0"), depth))
-    costs = store(sequence_costs(grams, levels).join(grams.select("key", "n"), "key"), "sequence-costs")
+    costs = _stored(sequence_costs(grams, levels).join(grams.select("key", "n"), "key"), "sequence-costs")
     table = spark.sparkContext.broadcast(frequent_costs(costs, bits))
     words = counts.where(F.col("kind") == _WORD).select("key", "seen")
     total = words.agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()

@@ -51,7 +51,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
-def store(df: DataFrame, label: str) -> DataFrame:
+def store(df: DataFrame, label: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Later steps then start from files that every executor can reach, so a
@@ -59,5 +59,5 @@ def store(df: DataFrame, label: str) -> DataFrame:
     """
     spark: SparkSession = df.sparkSession
     path = new_path(spark, label)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
