@@ -17,9 +17,17 @@ INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 FRACTION_KINDS = ("DOUBLE", "FLOAT")
 
 
+_END = "end of text"
+
+
 def parse_json_or_null(text: Column) -> Column:
-    """Variant of ``text``, or NULL when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """Variant of ``text``, or NULL when it is not one JSON value with nothing but blanks around it."""
+    # The parser stops after the first complete value.  In an array with an end mark
+    # behind the text, anything that follows the value moves or hides the mark.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{_END}"]')))
+    # the lambda binds the parsed value, so that it is parsed once
+    return F.get(F.transform(F.array(wrapped), lambda w: F.when(
+        F.try_variant_get(w, "$[1]", "string") == _END, F.try_variant_get(w, "$[0]", "variant"))), 0)
 
 
 def quote_numbers(text: Column) -> Column:
@@ -32,6 +40,11 @@ def quote_numbers(text: Column) -> Column:
     return F.regexp_replace(text, between + r"(-?[0-9][0-9.eE+-]*+)", '$1"$2"')
 
 
+def number_as_written(raw: Column, quoted: Column) -> Column:
+    """``quoted`` (from :func:`quote_numbers`) where the field itself is a number, else ``raw``."""
+    return F.when(quoted.rlike(r"^-?[0-9][0-9.eE+-]*$"), quoted).otherwise(raw)
+
+
 def json_path(v: Column, path: str) -> Column:
     """Variant at ``path``; NULL when absent (JSON null stays a variant null)."""
     return F.try_variant_get(v, path, "variant")

@@ -7,13 +7,21 @@ saved beside the model.  No id map is ever held on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import attach_totals, encode_ids
+from tessera.operators.relational import attach_totals, encode_ids, next_ids
+from tessera.session import ship_package
+from tessera.streaming.jobs import path_exists
 
 NEUTRAL_RATING = 3.0
+#: Greatest size of the movies' factors that every task may hold.
+ITEM_BYTES = 128 << 20
 
 
 def prepare_ratings(lines: DataFrame, col: str = "line") -> DataFrame:
@@ -41,6 +49,18 @@ def user_dictionary(ratings: DataFrame) -> DataFrame:
     return encode_ids(ratings, "user", "code")
 
 
+def saved_user_dictionary(ratings: DataFrame, path: str) -> DataFrame:
+    """The user dictionary stored at ``path``, after giving codes to the users it lacks.
+
+    A saved code never changes, so factors of earlier fits and later ones agree on
+    their users; only rows of new users are written.
+    """
+    spark = ratings.sparkSession
+    known = spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], "user string, code int")
+    next_ids(ratings, "user", known).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def encode_ratings(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Ratings with the user's integer ``code``."""
     return ratings.join(dictionary, "user")
@@ -69,20 +89,70 @@ def rated_pairs(coded: DataFrame) -> DataFrame:
     return coded.groupBy("user", "code", "movie_id").agg(F.avg("rating").alias("rating"))
 
 
+def best_items(users: np.ndarray, items: np.ndarray, k: int, block: int = 256) -> tuple[np.ndarray, np.ndarray, int]:
+    """For each row of ``users`` the ``k`` rows of ``items`` with the greatest dot products, best first.
+
+    ``items`` must be in descending order of length.  No product can exceed the product of
+    the two lengths, so a user's search ends at the first block whose longest item
+    cannot beat the worst of the ``k`` found so far.  Also returns how many products
+    were computed.
+    """
+    k = min(k, len(items))
+    lengths, reach = np.linalg.norm(items, axis=1), np.linalg.norm(users, axis=1)
+    best = np.full((len(users), k), -np.inf)
+    rows = np.zeros((len(users), k), np.int64)
+    active, computed = np.arange(len(users)), 0
+    for low in range(0, len(items), block):
+        active = active[best[active, -1] <= reach[active] * lengths[low] * (1 + 1e-9)]
+        if not len(active):
+            break
+        part = items[low:low + block]
+        scores = np.hstack([best[active], users[active] @ part.T])
+        found = np.hstack([rows[active], np.broadcast_to(np.arange(low, low + len(part)), (len(active), len(part)))])
+        computed += len(active) * len(part)
+        order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        best[active], rows[active] = np.take_along_axis(scores, order, 1), np.take_along_axis(found, order, 1)
+    return rows, best, computed
+
+
+def _factor_rows(features: pa.Array, rank: int) -> np.ndarray:
+    return features.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(features), rank)
+
+
 def top_k(model: ALSModel, dictionary: DataFrame, k: int = 5, users: DataFrame | None = None) -> DataFrame:
     """The ``k`` best-scored movies per user, ranked 1..k (rated ones included).
 
-    ``recommendForAllUsers`` keeps a bounded top-k per user block, so the
-    output is ``k`` rows per user regardless of the catalogue size.
+    Where the movies' factors take at most ``ITEM_BYTES``, every task holds them and
+    searches them for its users with :func:`best_items`.  For a larger catalogue Spark's own
+    blockwise product of all users and movies is used; both give the same rows.
     """
-    if users is None:
-        recs = model.recommendForAllUsers(k)
-    else:
-        recs = model.recommendForUserSubset(users.select(F.col("code")), k)
-    out = recs.select("code", F.posexplode("recommendations").alias("_p", "_r")).select(
-        "code", (F.col("_p") + 1).cast("int").alias("rank"),
-        F.col("_r.movie_id").alias("movie_id"), F.col("_r.rating").cast("double").alias("score"))
-    return out.join(dictionary, "code").drop("code")
+    spark = dictionary.sparkSession
+    if model.itemFactors.count() * model.rank * 4 > ITEM_BYTES:
+        recs = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users.select("code"), k)
+        found = recs.select("code", F.posexplode("recommendations").alias("_p", "_r")).select(
+            "code", (F.col("_p") + 1).cast("int").alias("rank"),
+            F.col("_r.movie_id").alias("movie_id"), F.col("_r.rating").cast("double").alias("score"))
+        return found.join(dictionary, "code").drop("code")
+    catalogue, rank = model.itemFactors.orderBy("id").toArrow().combine_chunks(), model.rank
+    items = _factor_rows(catalogue.column("features").combine_chunks(), rank)
+    order = np.argsort(-np.linalg.norm(items, axis=1), kind="stable")
+    held = spark.sparkContext.broadcast((catalogue.column("id").to_numpy()[order], items[order]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, items = held.value
+        for batch in batches:
+            rows, scores, _ = best_items(_factor_rows(batch.column("features"), rank), items, k)
+            found = rows.shape[1]
+            yield pa.RecordBatch.from_pydict({
+                "code": np.repeat(batch.column("id").to_numpy(), found), "movie_id": ids[rows].ravel(),
+                "rank": np.tile(np.arange(1, found + 1, dtype=np.int32), len(rows)), "score": scores.ravel()})
+
+    ship_package(spark)
+    factors = model.userFactors
+    if users is not None:
+        factors = factors.join(users.select(F.col("code").alias("id")), "id", "left_semi")
+    found = factors.mapInArrow(run, "code int, movie_id int, rank int, score double")
+    return found.join(dictionary, "code").drop("code")
 
 
 def cosine_to_one(factors: DataFrame, target: DataFrame, id_col: str = "id") -> DataFrame:

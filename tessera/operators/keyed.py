@@ -86,6 +86,23 @@ def from_cells(cells: DataFrame, family: str, qualifiers) -> DataFrame:
     ])
 
 
+def latest_puts(puts: DataFrame, order_cols) -> DataFrame:
+    """One row per cell: the value of its last put, equal orders keeping the greater value."""
+    value = F.coalesce("value", F.lit("")).alias("value")
+    return puts.groupBy("rowkey", "family", "qualifier").agg(
+        F.max(F.struct(*order_cols, value)).getField("value").alias("value"))
+
+
+def latest_values(rows: DataFrame, key: str, columns, order_cols) -> DataFrame:
+    """One row per key with each column's value in the key's last row, and that row's ``order_cols``.
+
+    Rows of equal order give each column's greater value; NULL counts as the empty string.
+    """
+    values = [F.max(F.struct(*order_cols, F.coalesce(c, F.lit("")).alias("value"))).alias(c) for c in columns]
+    last = rows.groupBy(key).agg(*values)
+    return last.select(key, *[F.col(columns[0])[o].alias(o) for o in order_cols], *[F.col(c)["value"].alias(c) for c in columns])
+
+
 def upsert_cells(snapshot: DataFrame, puts: DataFrame, order_cols) -> DataFrame:
     """Last write wins per cell; cells without puts keep their snapshot value.
 

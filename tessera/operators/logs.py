@@ -74,7 +74,7 @@ def _msgs_of(payload: Column) -> Column:
     payload is not a JSON object holding a non-empty array."""
     # The parser stops after the first complete value.  In an array with an end
     # mark behind the payload, any trailing text moves or hides the mark.
-    wrapped = jsonv.parse_json_or_null(F.concat(F.lit("["), payload, F.lit(f', "{_PAYLOAD_END}"]')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f', "{_PAYLOAD_END}"]')))
     arr = F.try_variant_get(wrapped, "$[0].msgs", "array<variant>")
     single = F.try_variant_get(wrapped, "$[1]", "string") == _PAYLOAD_END
     return F.when(single & (F.size(arr) > 0), arr)
@@ -265,10 +265,14 @@ def stream_filter_raw(lines: DataFrame, col: str = "line") -> DataFrame:
     counted line gives one row.  Works on batch and streaming DataFrames.
     """
     env = with_envelope(line_filter(lines, tokens=("[ERROR]", "prod", "H5"), col=col), col)
-    staged = env.select(F.arrays_zip(_msgs_of(F.col("payload")).alias("e"), _texts_of(jsonv.quote_numbers(F.col("payload"))).alias("text")).alias("_m"))
+    payload = F.col("payload")
+    staged = env.select(F.arrays_zip(_msgs_of(payload).alias("e"), _texts_of(payload).alias("raw"),
+                                     _texts_of(jsonv.quote_numbers(payload)).alias("quoted")).alias("_m"))
     out = staged.select(F.posexplode_outer("_m").alias("pos", "m")).filter("pos is not null").filter(jsonv.is_object(F.col("m.e")))
-    fields = out.select(F.from_json("m.text", ", ".join(f"`{f}` string" for f in MESSAGE_FIELDS)).alias("f"))
-    return fields.select(*[F.coalesce(F.col("f")[f], F.lit("")).alias(f) for f in MESSAGE_FIELDS])
+    schema = ", ".join(f"`{f}` string" for f in MESSAGE_FIELDS)
+    fields = out.select(F.from_json("m.raw", schema).alias("raw"), F.from_json("m.quoted", schema).alias("quoted"))
+    return fields.select(*[F.coalesce(jsonv.number_as_written(F.col("raw")[f], F.col("quoted")[f]), F.lit("")).alias(f)
+                           for f in MESSAGE_FIELDS])
 
 
 def backfill_user_id(msgs: DataFrame, app_users: DataFrame) -> DataFrame:

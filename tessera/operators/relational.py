@@ -155,6 +155,13 @@ def encode_ids(df: DataFrame, col: str, code: str = "code", buckets: int = ID_BU
     )
 
 
+def next_ids(df: DataFrame, col: str, known: DataFrame, code: str = "code") -> DataFrame:
+    """Codes for the ``col`` values that the dictionary ``known`` lacks, from its greatest code on."""
+    new = encode_ids(df.join(known.select(col), col, "left_anti"), col, code)
+    last = known.agg(F.coalesce(F.max(code), F.lit(-1)).alias("_last"))
+    return attach_totals(new, last).select(col, (F.col(code) + F.col("_last") + 1).cast("int").alias(code))
+
+
 def lookup_titles(df: DataFrame, dim: DataFrame, key: str, title: str = "title",
                   default: str | None = "") -> DataFrame:
     """One title per key from a dimension; unknown keys give ``default``."""

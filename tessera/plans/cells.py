@@ -7,6 +7,8 @@ that use the cells more than once write them first, so the log is parsed once.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from tessera.functions.times import text_to_instant
 from tessera.operators import keyed, logs
 from tessera.plans.clicks import CLICKS_WITH_POSITION_SQL, LOG_CLEAN_SQL
 from tessera.session import new_path
+from tessera.sources import celltables
 from tessera.sources.tables import read_table, written
 
+#: Buckets of the user profile table, a few cells for each user.
+PROFILE_BUCKETS = 16
 PATTERN_HOT_USER = "_7777777_"
 
 
@@ -62,21 +67,24 @@ def user_profile_upsert(spark: SparkSession, base: str) -> DataFrame:
     clicks = _clicks_with_pos(spark, base).filter(F.col("app_user_id") != "")
     clicks = clicks.withColumn("last_time", F.col("time"))
     puts = _puts_with_order(clicks)
-    return written(keyed.upsert_cells(snapshot, puts, ["o1", "o2", "o3"]), "user_profile")
+    path, name = new_path(spark, "user_profile"), f"user_profile_{uuid.uuid4().hex[:12]}"
+    cells = keyed.latest_puts(snapshot, ["o1", "o2", "o3"])
+    celltables.save_cells(cells, f"{name}_old", f"{path}/old", PROFILE_BUCKETS)
+    new = celltables.upsert(spark, f"{name}_old", puts, ["o1", "o2", "o3"])
+    return celltables.save_cells(new, name, f"{path}/new", PROFILE_BUCKETS, dealt=True)
 
 
 def _puts_with_order(clicks: DataFrame) -> DataFrame:
-    quals = ["url", "event", "device_id", "fromtype", "last_time"]
-    pairs = F.array(*[F.struct(F.lit(q).alias("q"), F.col(q).alias("v")) for q in quals])
-    return clicks.select(
-        F.col("app_user_id").alias("rowkey"),
-        F.lit("info").alias("family"),
+    quals, order = ["url", "event", "device_id", "fromtype", "last_time"], ["o1", "o2", "o3"]
+    ordered = clicks.select(
+        F.col("app_user_id").alias("rowkey"), *quals,
         F.unix_millis(text_to_instant(F.col("time"), "yyyy-MM-dd HH:mm:ss")).alias("o1"),
         F.col("offsetNum").try_cast("decimal(38,0)").alias("o2"),
-        F.col("pos").cast("int").alias("o3"),
-        F.explode(pairs).alias("_c"),
-    ).select("rowkey", "family", F.col("_c.q").alias("qualifier"), F.col("_c.v").alias("value"),
-             "o1", "o2", "o3")
+        F.col("pos").cast("int").alias("o3"))
+    # one row per click is reduced to one per user before it becomes five cells
+    last = keyed.latest_values(ordered, "rowkey", quals, order)
+    pairs = F.array(*[F.struct(F.lit(q).alias("qualifier"), F.col(q).alias("value")) for q in quals])
+    return last.select("rowkey", F.lit("info").alias("family"), *order, F.inline(pairs))
 
 
 def get_click_rows(spark: SparkSession, base: str, prefix: str = "20260307") -> DataFrame:

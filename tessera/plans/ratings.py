@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ CHOSEN_USERS = ("night_owl_reader", "amber_00000000", "nobody")
 GRID_RANKS = (10, 50)
 GRID_REGS = (1.0, 0.01, 0.0001)
 GRID_ALPHAS = (1.0, 40.0)
+#: Fits of a grid that run side by side; one alone leaves executors idle between its many small jobs.
+GRID_FITS = 4
 
 
 def _ratings(spark: SparkSession, base: str) -> DataFrame:
@@ -36,8 +41,8 @@ def prepare_ratings(spark: SparkSession, base: str) -> DataFrame:
 
 
 def encode_user_ids(spark: SparkSession, base: str) -> DataFrame:
-    """Dense, repeatable integer code per distinct rating user."""
-    return rec.user_dictionary(_ratings(spark, base))
+    """Dense, repeatable integer code per distinct rating user, saved where a model's users are."""
+    return rec.saved_user_dictionary(_ratings(spark, base), f"{new_path(spark, 'als_model')}/users")
 
 
 def rating_id_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -134,15 +139,16 @@ def _grid(spark, base, implicit):
     dictionary = rec.user_dictionary(ratings)
     coded = rec.encode_ratings(ratings, dictionary).persist()
     pairs = coded.select("code", "movie_id").distinct().persist()
-    rows = []
-    alphas = GRID_ALPHAS if implicit else (None,)
+    settings = list(itertools.product(GRID_RANKS, GRID_REGS, GRID_ALPHAS if implicit else (None,)))
+
+    def error(rank: int, reg: float, alpha: float | None) -> tuple:
+        model = rec.fit_als(coded, rank=rank, reg=reg, implicit=implicit, alpha=alpha or 1.0)
+        return rank, reg, alpha, rec.rating_error(coded, rec.predict_pairs(model, pairs)).first()["mse"]
+
     try:
-        for rank in GRID_RANKS:
-            for reg in GRID_REGS:
-                for alpha in alphas:
-                    model = rec.fit_als(coded, rank=rank, reg=reg, implicit=implicit, alpha=alpha or 1.0)
-                    err = rec.rating_error(coded, rec.predict_pairs(model, pairs)).first()
-                    rows.append((rank, reg, alpha, err["mse"]))
+        pairs.count()  # both tables are cached before the fits share them
+        with ThreadPoolExecutor(GRID_FITS) as pool:
+            rows = list(pool.map(inheritable_thread_target(spark)(error), *zip(*settings)))
     finally:
         coded.unpersist()
         pairs.unpersist()

@@ -29,19 +29,16 @@ def read_lines(spark: SparkSession, path: str, with_path: bool = False) -> DataF
     return df
 
 
-def read_daily_lines(spark: SparkSession, folder: str, name_prefix: str, day: str) -> DataFrame:
-    """Lines of the files ``{name_prefix}{day}`` in ``folder``; a missing day gives no rows."""
-    from py4j.protocol import Py4JJavaError
+def read_daily_lines(spark: SparkSession, folder: str, day: str) -> DataFrame:
+    """Lines of all files in ``folder`` whose names end in ``.{day}``, with their ``path``.
 
-    path = f"{folder.rstrip('/')}/{name_prefix}{day}"
+    No other file is opened; a day without a file gives no rows.
+    """
+    path = f"{folder.rstrip('/')}/*.{day}"
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        exists = fs.exists(hpath)
-    except Py4JJavaError:
-        exists = False
-    if not exists:
+    if not fs.globStatus(hpath):
         return spark.createDataFrame([], "value string, path string")
     return read_lines(spark, path, with_path=True)
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck, multiset
 from tessera.operators import keyed
 from tessera.plans import cells
+from tessera.sources import celltables
 
 ORACLES = [
     (cells.click_cells, cells.CLICK_CELLS_SQL),
@@ -124,3 +125,39 @@ def test_range_scan_pushes_key_bounds_to_parquet(spark, tmp_path):
     keyed.bulk_load_sorted(c, path, n_files=4)
     plan = keyed.scan_range(spark.read.parquet(path), "k0010", "k0020")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "GreaterThanOrEqual(rowkey,k0010)" in plan and "LessThan(rowkey,k0020)" in plan
+
+
+def test_changes_to_a_stored_cell_table_move_only_the_changes(spark, tmp_path):
+    rows = spark.range(2000).selectExpr(
+        "concat('k', id % 200) as rowkey", "'info' as family", "cast(id div 200 as string) as qualifier", "'old' as value")
+    name = f"cells_{tmp_path.name.replace('-', '_')}"
+    table = celltables.save_cells(rows, name, str(tmp_path / "cells"), 8)
+    puts = spark.createDataFrame([("k1", "info", "0", "a", 1), ("k1", "info", "0", "b", 2), ("new", "info", "0", None, 1)],
+                                 "rowkey string, family string, qualifier string, value string, at int")
+    keys = spark.createDataFrame([("k1",), ("k1",), ("nosuch",)], "rowkey string")
+    targets = spark.createDataFrame([("k1", "info", "0"), ("k2", "info", None), ("k3", "other", None)],
+                                    "rowkey string, family string, qualifier string")
+    old = table.withColumn("at", F.lit(0))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for new, expected in (
+                (celltables.upsert(spark, name, puts, ["at"]), keyed.upsert_cells(old, puts, ["at"])),
+                (celltables.delete_rows(spark, name, keys), keyed.delete_rows(table, keys)),
+                (celltables.delete_cells(spark, name, targets), keyed.delete_cells(table, targets))):
+            assert multiset(new.collect()) == multiset(expected.collect())
+            plan = new._jdf.queryExecution().executedPlan().toString()
+            stored = next(line for line in plan.splitlines() if "FileScan" in line and name in line)
+            above = plan[:plan.index(stored)].splitlines()
+            depth = stored.index("FileScan")
+            # walk from the scan up to the root: no exchange may lie on the way
+            for line in reversed(above):
+                at = len(line) - len(line.lstrip(" :+-"))
+                if at < depth:
+                    assert "Exchange" not in line
+                    depth = at
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    again = celltables.save_cells(celltables.upsert(spark, name, puts, ["at"]), f"{name}_2", str(tmp_path / "new"), 8, dealt=True)
+    assert again.count() == 2001 and celltables.buckets_of(spark, f"{name}_2") == 8
+    spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"DROP TABLE {name}_2")

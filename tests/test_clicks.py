@@ -190,6 +190,6 @@ def test_text_after_the_payload_makes_a_reject(spark, tail):
 
 
 def test_stream_filter_keeps_numbers_as_written(spark):
-    message = '{"time":1e3,"vid":12.50,"type":3.0,"fromtype":"H5","app_id":"prod","url":null}'
+    message = '{"time":1e3,"vid":12.50,"type":3.0,"fromtype":"H5","app_id":"prod","url":null,"event":{"a":1}}'
     row = logs.stream_filter_raw(spark.createDataFrame([(_line(message),)], "line string")).first()
-    assert (row.time, row.vid, row.type, row.url, row.event) == ("1e3", "12.50", "3.0", "", "")
+    assert (row.time, row.vid, row.type, row.url, row.event) == ("1e3", "12.50", "3.0", "", '{"a":1}')

@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +119,39 @@ def test_reloaded_factorisation_gives_same_top5(spark, sf001, tmp_path):
     a = multiset((r.user, r["rank"], r.movie_id) for r in rec.top_k(model, dictionary, 5).collect())
     b = multiset((r.user, r["rank"], r.movie_id) for r in rec.top_k(loaded, loaded_dict, 5).collect())
     assert a == b
+
+
+def test_best_items_are_exact_with_fewer_products():
+    rng = np.random.default_rng(4)
+    # lengths fall off as those of rarely rated movies do
+    items = rng.normal(size=(5000, 8)) * np.sort(rng.pareto(2, 5000))[::-1, None]
+    items = items[np.argsort(-np.linalg.norm(items, axis=1))]
+    users = np.vstack([rng.normal(size=(300, 8)), np.zeros((1, 8))])
+    rows, scores, computed = rec.best_items(users, items, 5)
+    expected = -np.sort(-(users @ items.T), axis=1)[:, :5]
+    assert np.allclose(scores, expected) and np.allclose(np.take_along_axis(users @ items.T, rows, 1), expected)
+    assert computed < 0.5 * len(users) * len(items)
+    few, _, _ = rec.best_items(users, items[:3], 5)
+    assert few.shape == (301, 3)
+
+
+def test_top_k_equals_scoring_all_pairs(spark, sf001, monkeypatch):
+    rated = ratings.prepare_ratings(spark, sf001)
+    dictionary = rec.user_dictionary(rated).cache()
+    model = rec.fit_als(rec.encode_ratings(rated, dictionary), rank=6, max_iter=2)
+    searched = {(r.user, r.rank): r.score for r in rec.top_k(model, dictionary).collect()}
+    monkeypatch.setattr(rec, "ITEM_BYTES", 0)
+    scored = {(r.user, r.rank): r.score for r in rec.top_k(model, dictionary).collect()}
+    assert searched.keys() == scored.keys() and searched == pytest.approx(scored, rel=1e-4, abs=1e-5)
+
+
+def test_saved_user_codes_never_change(spark, tmp_path):
+    path = str(tmp_path / "users")
+    days = [["b", "a", "b"], ["c", "a"], ["a"], ["d", "e", "c"]]
+    before = {}
+    for day in days:
+        rated = spark.createDataFrame([(u, 1, 3.0) for u in day], "user string, movie_id int, rating double")
+        after = {r.user: r.code for r in rec.saved_user_dictionary(rated, path).collect()}
+        assert before.items() <= after.items() and after.keys() == before.keys() | set(day)
+        assert sorted(after.values()) == list(range(len(after)))
+        before = after

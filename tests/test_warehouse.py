@@ -94,9 +94,12 @@ def test_read_daily_lines_skips_missing_day(spark, tmp_path):
     folder = tmp_path / "logs"
     folder.mkdir()
     (folder / "app.log.2026-03-01").write_text("a\nb\n")
-    got = text.read_daily_lines(spark, str(folder), "app.log.", "2026-03-01").collect()
+    got = text.read_daily_lines(spark, str(folder), "2026-03-01").collect()
     assert sorted(r.value for r in got) == ["a", "b"] and all(r.path.endswith("2026-03-01") for r in got)
-    assert text.read_daily_lines(spark, str(folder), "app.log.", "2026-03-02").count() == 0
+    (folder / "other.2026-03-01").write_text("c\n")
+    (folder / "app.log.2026-03-01.tmp").write_text("d\n")
+    assert text.read_daily_lines(spark, str(folder), "2026-03-01").count() == 3
+    assert text.read_daily_lines(spark, str(folder), "2026-03-02").count() == 0
 
 
 def test_purge_by_table_keeps_nulls_and_duplicates(spark):
