@@ -115,6 +115,15 @@ class NoticeSearch:
         return found
 
 
+def _blanks_before(line: str, places: set[int]) -> dict[int, int]:
+    """How many blanks lie before each place, counted in one pass."""
+    found, at, blanks = {}, 0, 0
+    for place in sorted(places):
+        blanks += line.count(" ", at, place)
+        found[place], at = blanks, place
+    return found
+
+
 def scan_licenses(docs: DataFrame, phrases: tuple[Notice, ...] = PHRASES,
                   notices: tuple[Notice, ...] = NOTICES) -> DataFrame:
     """License labels and places for every document.
@@ -131,8 +140,9 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Notice, ...] = PHRASES,
 
     def row(text: str | None, search: NoticeSearch) -> tuple:
         line = plain_words(text)
-        found = [(i, line.count(" ", 0, start + (line[start] == " ")) - 1, line.count(" ", 0, end) - 1, edits, end - start)
-                 for i, start, end, edits in search.places(line)]
+        spans = [(i, start, start + (line[start] == " "), end, edits) for i, start, end, edits in search.places(line)]
+        blanks = _blanks_before(line, {place for _, _, first, end, _ in spans for place in (first, end)})
+        found = [(i, blanks[first] - 1, blanks[end] - 1, edits, end - start) for i, start, first, end, edits in spans]
         base = [first for i, first, *_ in found if i < search.exact]
         labels = [sorted({search.notices[i].label for i, *_ in found if i < most})
                   for most in (search.exact, len(search.notices))]

@@ -125,6 +125,17 @@ def _record(kind: str, source: Response, content_type: str, block: bytes, source
             "content": block.decode(), "record": f"WARC/1.0{head}{_BETWEEN}{block.decode()}"}
 
 
+def digest_valid(named: str | None, data: bytes) -> str:
+    """``true`` or ``false`` for a labelled digest in hexadecimal or base 32, ``unknown`` without one to check."""
+    algorithm, _, value = (named or "").strip().partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512") or not value:
+        return "unknown"
+    found = hashlib.new(algorithm, data).digest()
+    in_base_32 = base64.b32encode(found).decode().rstrip("=")
+    return str(value.lower() == found.hex() or value.upper().rstrip("=") == in_base_32).lower()
+
+
 def derive(record: bytes | None) -> list[dict]:
     """The metadata and the conversion record of one response; nothing for other records."""
     source = Response.parse(record)
@@ -136,7 +147,7 @@ def derive(record: bytes | None) -> list[dict]:
     links = _LINK.findall(_UNSEEN.sub(" ", page))
     clean = lambda x: " ".join(html.unescape(x).split())
     fields = [("http-status", source.status), *((f"http-header-{n.lower()}", v) for n, v in source.http),
-              ("payload-digest-valid", "unknown" if not named else str(named == found).lower()),
+              ("payload-digest-valid", digest_valid(named, source.payload)),
               ("title", clean(title[1]) if title else ""), *(("outlink", clean(x)) for x in links)]
     meta = "".join(f"{name}: {value}\r\n" for name, value in fields).encode("utf-8", "replace")
     text = html_text(page).encode("utf-8", "replace")

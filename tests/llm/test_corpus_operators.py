@@ -1,8 +1,10 @@
 import collections
+import hashlib
 import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -374,3 +376,19 @@ def test_packing_ids_of_letters_that_come_apart(vocabulary):
     texts = ["GELDİ.", "क़,", "שׁ,"] + ["".join(rng.choice(letters) for _ in range(rng.randint(1, 9))) for _ in range(20_000)]
     wrong = [t for t in texts if np.frombuffer(known.encode(t), "<u4").tolist() != tokenizer.encode(t, add_special_tokens=False).ids]
     assert not wrong, wrong[:5]
+
+
+def test_payload_digests_are_checked_by_their_algorithm():
+    sha1, sha256 = hashlib.sha1(b"page").digest(), hashlib.sha256(b"page").hexdigest()
+    for named in (warc.digest(b"page"), warc.digest(b"page").lower(), "sha1:" + sha1.hex(), "SHA-256:" + sha256, "sha256:" + sha256.upper()):
+        assert warc.digest_valid(named, b"page") == "true" and warc.digest_valid(named, b"other") == "false"
+    assert {warc.digest_valid(named, b"page") for named in (None, "", "sha1:", "crc32:00", sha256)} == {"unknown"}
+
+
+def test_a_long_text_full_of_notices_is_scanned_in_one_pass(spark):
+    # made-up text: one phrase 32,000 times
+    text = "all rights reserved, " * 32_000
+    started = time.monotonic()
+    row = licenses.scan_licenses(docs_of(spark, [text])).first()
+    assert (row.n_base, row.first_word, row.last_word, row.n_words) == (32_000, 0, 95_997, 96_000)
+    assert time.monotonic() - started < 20
