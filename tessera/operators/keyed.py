@@ -12,11 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import md5_prefix_salt
+from tessera.sources.tables import written
 
 CELL_COLUMNS = ("rowkey", "family", "qualifier", "value")
 # Click columns stored under other qualifier names in the keyed layout.
 CLICK_QUALIFIER_RENAMES = {"time": "v_time", "fromtype": "formtype"}
 
+#: Cells in one file of a bulk load, some 256 MB once sorted and packed, and the fewest worth a task.
+FILE_CELLS, LEAST_TASK_CELLS = 16_000_000, 50_000
+
 
 def click_rowkey(timestr: Column, offset: Column, user: Column, time: Column) -> Column:
     """``timestr_offsetNum_appUserId_time`` with every ``-``, blank and ``:`` removed."""
@@ -59,13 +63,24 @@ def salt_keys(cells: DataFrame) -> DataFrame:
     return cells.withColumn("rowkey", md5_prefix_salt(F.col("rowkey")))
 
 
+def load_files(cells: int, cores: int, file_cells: int = FILE_CELLS) -> int:
+    """How many files a bulk load of so many cells makes: enough for ``file_cells`` in each.
+
+    A small load uses the cores there are, as long as each gets a worthwhile share.
+    """
+    return max(1, -(-cells // file_cells), min(cores, cells // LEAST_TASK_CELLS))
+
+
 def bulk_load_sorted(cells: DataFrame, path: str, n_files: int | None = None) -> None:
     """Write cells range-partitioned by key and sorted by key, family, qualifier.
 
     Each output file covers a key range disjoint from the others, so a key
-    range read touches few files and row groups.
+    range read touches few files and row groups.  The cells are first written as they
+    come: finding the ranges and dealing them out would compute them twice, and
+    the number of files follows from how many there are.
     """
-    n = n_files or cells.sparkSession.sparkContext.defaultParallelism
+    cells = written(cells, "unsorted_cells")
+    n = n_files or load_files(cells.count(), cells.sparkSession.sparkContext.defaultParallelism)
     (
         cells.repartitionByRange(n, "rowkey")
         .sortWithinPartitions("rowkey", "family", "qualifier")
