@@ -160,15 +160,18 @@ def _shorter(d: int) -> Column:
     return F.col("key").bitwiseAND(F.lit((1 << 8 * d) - 1))
 
 
-def mixed_levels(levels: list[DataFrame]) -> list[DataFrame]:
-    """``key, p`` for each level: the mixed probability of a one where no longer context was seen."""
+def mixed_levels(levels: list[DataFrame], kind: str = "double") -> list[DataFrame]:
+    """``key, p`` for each level: the mixed probability of a one where no longer context was seen.
+
+    ``kind`` is the number type that ``p`` is stored in.
+    """
     found: list[DataFrame] = []
     for d, level in enumerate(levels):
         if d:
             level = level.withColumn("shorter", _shorter(d)).join(above, "shorter")
         else:
             level = level.withColumns({"mixed": F.lit(0.0), "left": F.lit(1.0)})
-        p = (F.col("mixed") + F.col("left") * F.col("one")).cast("float").alias("p")
+        p = (F.col("mixed") + F.col("left") * F.col("one")).cast(kind).alias("p")
         if d == len(levels) - 1:
             return [*found, _stored(level.select("key", p), f"mixed-level-{d}")]
         level = _stored(level.select(
@@ -194,7 +197,7 @@ def sequence_costs(grams: DataFrame, levels: list[DataFrame]) -> DataFrame:
     whole = levels[-1].groupBy(F.shiftrightunsigned("key", 8).alias("context")).agg(
         F.map_from_entries(F.collect_list(F.struct(F.col("key").bitwiseAND(F.lit(255)), "p"))).alias("p"))
     seen = grams.where("seen > 0").join(whole, "context").select(
-        "key", sum(cost(F.col("p")[name], bit) for name, bit in map(_decision, range(8))).cast("float").alias("cost"))
+        "key", sum(cost(F.col("p")[name], bit) for name, bit in map(_decision, range(8))).alias("cost"))
     # a new sequence asks for its contexts of every length and takes the longest that was seen
     nodes = levels[0].withColumn("d", F.lit(0))
     for d in range(1, depth + 1):
@@ -205,7 +208,7 @@ def sequence_costs(grams: DataFrame, levels: list[DataFrame]) -> DataFrame:
         "gram", "prefix", "bit", F.inline(contexts)).join(nodes, ["d", "key"], "left").groupBy("gram", "prefix", "bit").agg(
         F.max(F.when(F.col("p").isNotNull(), F.struct("d", "p"))).alias("longest"))
     new = new.groupBy(F.col("gram").alias("key")).agg(
-        F.sum(cost(F.coalesce("longest.p", F.lit(0.5)), F.col("bit"))).cast("float").alias("cost"))
+        F.sum(cost(F.coalesce("longest.p", F.lit(0.5)), F.col("bit"))).alias("cost"))
     return seen.unionByName(new)
 
 
@@ -249,8 +252,10 @@ def score_texts(docs: DataFrame, teaches: Column, depth: int = DEPTH, bits: int
     spark = docs.sparkSession
     counts = _stored(corpus_counts(docs, teaches, depth), "corpus-counts")
     grams = counts.where(F.col("kind") == _GRAM).drop("kind")
-    levels = mixed_levels(weighted_levels(grams.where("seen > 0"), depth))
-    costs = _stored(sequence_costs(grams, levels).join(grams.select("key", "n"), "key"), "sequence-costs")
+    # single precision halves the largest tables and moves a score by less than a ten-millionth of itself
+    levels = mixed_levels(weighted_levels(grams.where("seen > 0"), depth), "float")
+    costs = sequence_costs(grams, levels).withColumn("cost", F.col("cost").cast("float"))
+    costs = _stored(costs.join(grams.select("key", "n"), "key"), "sequence-costs")
     table = spark.sparkContext.broadcast(frequent_costs(costs, bits))
     words = counts.where(F.col("kind") == _WORD).select("key", "seen")
     total = words.agg(F.coalesce(F.sum("seen"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
