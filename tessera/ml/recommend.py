@@ -61,6 +61,19 @@ def saved_user_dictionary(ratings: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def extend_user_dictionary(ratings: DataFrame, path: str, run: int) -> DataFrame:
+    """``user, code, run``: the dictionary at ``path`` with codes for the users that runs before ``run`` lack.
+
+    New codes follow the earlier ones and are stored under their run, so repeating a run
+    gives its users the same codes again.
+    """
+    spark = ratings.sparkSession
+    schema = "user string, code int, run int"
+    known = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    next_ids(ratings, "user", known.where(F.col("run") < run)).write.mode("overwrite").parquet(f"{path}/run={run}")
+    return spark.read.schema(schema).parquet(path).where(F.col("run") <= run)
+
+
 def encode_ratings(ratings: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Ratings with the user's integer ``code``."""
     return ratings.join(dictionary, "user")

@@ -109,6 +109,17 @@ def value_at_rank(df: DataFrame, keys: list, value: str, rank, block: int) -> Da
     return inside.filter("_upto >= _left").groupBy(*keys).agg(F.min(value).alias(value))
 
 
+def join_with_hubs(rows: DataFrame, groups: DataFrame, key: str, size: str = "n", hubs: int = 1000) -> DataFrame:
+    """Inner-join ``groups``, which has one row per ``key`` and its number of ``rows`` as ``size``.
+
+    The ``hubs`` largest groups are broadcast, so none of them gathers its rows in one task;
+    every other group has at most a 1/``hubs`` part of all rows.  ``rows`` is read twice.
+    """
+    largest = F.broadcast(groups.orderBy(F.desc(size)).limit(hubs))
+    rest = rows.join(largest.select(key), key, "left_anti").join(groups, key)
+    return rows.join(largest, key).unionByName(rest)
+
+
 def _regex_literal(s: str) -> str:
     import re
 

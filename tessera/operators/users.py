@@ -15,20 +15,26 @@ from tessera.operators import logs
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
-def user_clicks(lines: DataFrame, app_users: DataFrame) -> DataFrame:
-    """``app_user_id, time, fromtype, event`` of every click that has an app user.
+def user_clicks(lines: DataFrame, app_users: DataFrame, fields: tuple = ("fromtype", "event")) -> DataFrame:
+    """``app_user_id``, ``time`` and other ``fields`` of every click that has an app user.
 
     ``time`` is text in UTC, whose order is the order of time.
     """
-    messages = logs.messages_with_legacy_id(lines, fields=("time", "event"))
+    extra = [f for f in ("time", *fields) if f not in ("timestr", "offsetNum", "pos", "fromtype")]
+    messages = logs.messages_with_legacy_id(lines, fields=tuple(extra))
     known = logs.backfill_user_id(messages, app_users).filter(F.col("app_user_id") != "")
-    return known.select("app_user_id", "time", "fromtype", "event")
+    return known.select("app_user_id", "time", *fields)
 
 
 def _day():
     return F.substring("time", 1, 10).cast("date")
 
 
+def active_days(clicks: DataFrame) -> DataFrame:
+    """Every user and calendar day (UTC) with a click."""
+    return clicks.select("app_user_id", _day().alias("day")).distinct()
+
+
 def user_base(clicks: DataFrame, app_users: DataFrame) -> DataFrame:
     """One row per app user found in the clicks or in the mapping table.
 

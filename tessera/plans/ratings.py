@@ -7,10 +7,12 @@ import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.ml import recommend as rec
+from tessera.ml import tuning
 from tessera.operators import movies, relational
 from tessera.operators.reviews import filter_field_count
 from tessera.session import new_path
@@ -186,12 +188,36 @@ def run_recommendations(spark: SparkSession, lines: DataFrame, movies: DataFrame
     return _write_lines(top, f"{out_dir}/lists")
 
 
+def refresh_recommendations(ratings: DataFrame, movies: DataFrame, folder: str, run: int, k: int = 5) -> DataFrame:
+    """One run of the recommender over all ``ratings`` so far, its files in ``folder``.
+
+    Users keep the codes that earlier runs gave them and new users get the next ones; the model
+    is fitted anew and everyone's recommendations are replaced.  Returns them with each
+    user's ``code`` and the ``run`` that gave it.
+    """
+    spark = ratings.sparkSession
+    dictionary = rec.extend_user_dictionary(ratings, f"{folder}/users", run)
+    coded = rec.encode_ratings(ratings, dictionary).select("code", "movie_id", "rating")
+    rec.fit_als(coded).write().overwrite().save(f"{folder}/als")
+    top = rec.top_k(ALSModel.load(f"{folder}/als"), dictionary, k)
+    titled = relational.lookup_titles(top.select("user", "run", "rank", "movie_id", "score"), movies, "movie_id")
+    rows = titled.join(dictionary.select("user", "code"), "user").select(
+        "user", "run", "code", "rank", "movie_id", "title", "score")
+    rows.write.mode("overwrite").parquet(f"{folder}/recommendations")
+    return spark.read.parquet(f"{folder}/recommendations")
+
+
 def recommend_for_users(spark: SparkSession, base: str) -> DataFrame:
     """The recommendation job end to end over the rating lines."""
     return run_recommendations(spark, read_table(spark, base, "rating_lines"), _movies(spark, base),
                                new_path(spark, "recommend_job"))
 
 
+def recommender_tuning(spark: SparkSession, base: str) -> DataFrame:
+    """Choose the factorisation's settings on held-back ratings and score ratings it never saw."""
+    return tuning.tune_recommender(_ratings(spark, base), new_path(spark, "tuned_recommender"))
+
+
 PREPARED_RATINGS_SQL = """
 WITH p AS (SELECT string_split(line, ',') AS f FROM rating_lines),
 t AS (SELECT len(f) AS n, trim(f[1]) AS u, trim(f[2]) AS m, trim(f[3]) AS r FROM p)

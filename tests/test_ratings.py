@@ -1,4 +1,5 @@
 import math
+import os
 
 import numpy as np
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, multiset
 from tessera.ml import recommend as rec
+from tessera.ml import tuning
 from tessera.operators import relational
 from tessera.plans import ratings
 
@@ -155,3 +157,27 @@ def test_saved_user_codes_never_change(spark, tmp_path):
         assert before.items() <= after.items() and after.keys() == before.keys() | set(day)
         assert sorted(after.values()) == list(range(len(after)))
         before = after
+
+
+def test_user_codes_last_over_runs(spark, tmp_path):
+    def codes(users, run):
+        ratings = spark.createDataFrame([(u,) for u in users], "user string")
+        return {r.user: (r.code, r.run) for r in rec.extend_user_dictionary(ratings, str(tmp_path / "users"), run).collect()}
+
+    first = codes(["a", "b", "a"], 1)
+    assert sorted(first.values()) == [(0, 1), (1, 1)]
+    second = codes(["a", "b", "c", "d"], 2)
+    assert sorted(second.values()) == [(0, 1), (1, 1), (2, 2), (3, 2)] and first.items() <= second.items()
+    assert codes(["a", "b", "c", "d"], 2) == second  # a run that is repeated
+    assert codes(["a", "d"], 3) == second
+
+
+def test_tuned_model_beats_the_mean_on_unseen_ratings(spark, data_root, tmp_path):
+    lines = spark.read.parquet(os.path.join(data_root, "sf0.1", "rating_lines.parquet"))
+    rows = tuning.tune_recommender(rec.prepare_ratings(lines), str(tmp_path), settings=((10, 0.1), (10, 0.3))).collect()
+    assert len({(r.user, r.movie_id) for r in rows}) == len(rows) > 5000
+    error = (sum((r.rating - r.prediction) ** 2 for r in rows) / len(rows)) ** 0.5
+    assert abs(error - rows[0].rmse) < 1e-9 and error < 0.97 * rows[0].baseline_rmse
+    assert spark.read.parquet(str(tmp_path / "errors")).count() == 2
+    model, users = rec.load_model(spark, str(tmp_path))
+    assert model.rank == 10 and users.count() > 0
