@@ -20,8 +20,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.components import connected_components
 from tessera.llm.texts import map_texts, store, text_slices
+from tessera.operators.graphs import connected_components
+from tessera.operators.relational import join_with_hubs
 
 _SEED = 42
 _SEGMENTS = 32
@@ -208,12 +209,13 @@ def near_duplicates(docs: DataFrame, width: int, max_bits: int) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = store(fingerprint_documents(docs, width), "fingerprints")
     linked = connected_components(near_links(prints.select("fingerprint").distinct(), max_bits))
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")).join(
+    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies")).join(
         linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     classes = classes.withColumn("component", F.coalesce("component", "fingerprint"))
-    least = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    named = classes.join(least, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    classes = store(classes, "classes")
+    least = classes.groupBy("component").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
+    named = join_with_hubs(classes, least, "component").select("fingerprint", "component_id", "copies")
+    return join_with_hubs(prints, named, "fingerprint", "copies").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
