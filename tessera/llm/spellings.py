@@ -7,6 +7,10 @@ One edit spares one of the two chunks and moves it by one place at most, so near
 share a chunk within one place.  Where many words share a chunk, they are joined by the
 chunk together with what is left of the word without one letter.  Every pair found is
 then verified.
+
+Every table here grows with the vocabulary, and the files are far smaller than the rows
+made of them.  The joins therefore ask for a merge: by the files' size Spark would
+collect tables of many hundred MB on its driver to broadcast them.
 """
 
 from __future__ import annotations
@@ -60,7 +64,8 @@ def near_words(words: DataFrame, common: int = COMMON_CHUNK) -> DataFrame:
     pieces = words.select("word", "n", F.inline(F.concat(
         _pieces(F.col("word"), chars, 0), _pieces(F.col("word"), chars - 1, 0), _pieces(F.col("word"), chars - 1, 1)))).withColumn("key", key)
     shared = chunks.groupBy("key").agg((F.count("*") > common).alias("common"))
-    chunks, pieces = store(chunks.join(shared, "key"), "word-chunks"), store(pieces.join(shared, "key"), "word-pieces")
+    chunks, pieces = (
+        store(side.join(shared.hint("merge"), "key"), label) for side, label in ((chunks, "word-chunks"), (pieces, "word-pieces")))
 
     def sides(is_common: bool) -> tuple[DataFrame, DataFrame]:
         few, many = (side.where(F.col("common") == is_common) for side in (chunks, pieces))
@@ -71,7 +76,7 @@ def near_words(words: DataFrame, common: int = COMMON_CHUNK) -> DataFrame:
         return (few.select("key", F.col("word").alias("a"), F.col("n").alias("a_n")),
                 many.select("key", F.col("word").alias("b"), F.col("n").alias("b_n")))
 
-    found = [few.join(many, "key").where((F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))).where(
+    found = [few.join(many.hint("merge"), "key").where((F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))).where(
         F.levenshtein("a", "b", 1) == 1) for few, many in map(sides, (False, True))]
     pairs = found[0].unionByName(found[1]).select(F.inline(F.array(
         F.struct(F.col("a").alias("word"), F.col("a_n").alias("n"), F.col("b").alias("near"), F.col("b_n").alias("near_n")),
@@ -92,15 +97,15 @@ def group_spellings(words: DataFrame, ratio: int = 2, common: int = COMMON_CHUNK
     # a word has no more near words than its letters and the alphabet allow, so these groups stay small
     best = near_words(words, common).groupBy("word").agg(
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("rank"), "near")).alias("best"))
-    forms = words.join(best, "word", "left").select(
+    forms = words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(-F.col("best.rank") >= ratio * F.col("n"), F.struct(F.col("best.near").alias("form"), (-F.col("best.rank")).alias("form_n"))).alias("form"))
     forms = store(forms.select("word", "n", "form.form", "form.form_n", "n_near"), "word-forms")
     links = forms.where("form is not null").select("word", F.col("form").alias("root"))
     for _ in range(_JUMPS):
         ahead = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        jumped = store(links.join(ahead, "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "word-roots")
+        jumped = store(links.join(ahead.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), "next"), "word-roots")
         links = jumped.drop("next")
         if jumped.where("next is not null").isEmpty():
             break
-    return forms.join(links, "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return forms.join(links.hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))

@@ -58,3 +58,9 @@ def test_words_are_counted_over_whole_texts(spark):
     assert {r.word: r.n for r in spellings.word_counts(docs).collect()} == expected
     none = spellings.group_spellings(spellings.word_counts(docs.limit(0)))
     assert none.collect() == []
+
+
+def test_growing_word_tables_are_not_broadcast(spark):
+    words = spark.createDataFrame([("walking", 9), ("walkin", 3), ("talking", 4)], "word string, n long")
+    for found in (spellings.near_words(words), spellings.group_spellings(words)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
