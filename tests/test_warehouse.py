@@ -134,3 +134,12 @@ def test_rerun_without_rejects_empties_the_day(spark, tmp_path):
     warehouse.run_daily_load(spark, rows(good.replace('"id":1', '"id":""')), out)
     assert spark.read.parquet(f"{out}/rejects").count() == 0 and spark.read.parquet(f"{out}/counts").count() == 0
     assert [r.dt for r in spark.read.parquet(f"{out}/warehouse").collect()] == [datetime.date(2026, 3, 1)]
+
+
+def test_daily_load_stores_the_messages(spark, tmp_path, monkeypatch):
+    # a part held in memory has all messages of one log file, however large, and is read whole by one task
+    line = '2026-03-01 10:00:00 [ERROR] 7_{"msgs":[{"time":1772359200000,"app_id":"prod","app_user_id":"u","extra":{"id":1}}]}'
+    lines, held = spark.createDataFrame([("/logs/app.log.2026-03-01", line)], "path string, line string"), []
+    monkeypatch.setattr(type(lines), "persist", lambda self, *level: held.append(self) or self)
+    assert warehouse.run_daily_load(spark, lines, str(tmp_path / "load")).count() == 1
+    assert not held
