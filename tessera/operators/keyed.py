@@ -223,11 +223,11 @@ def delete_cells(cells: DataFrame, targets: DataFrame) -> DataFrame:
 
     A NULL qualifier in a target removes the row's whole family.
     """
-    t = targets.select("rowkey", "family", "qualifier").distinct()
-    whole = t.filter(F.col("qualifier").isNull()).select("rowkey", "family").distinct()
-    single = t.filter(F.col("qualifier").isNotNull())
-    kept = cells.join(whole, ["rowkey", "family"], "left_anti")
-    return kept.join(single, ["rowkey", "family", "qualifier"], "left_anti")
+    # a row has no more distinct targets than its family has qualifiers
+    gone = targets.groupBy("rowkey", "family").agg(
+        F.collect_set("qualifier").alias("_gone"), F.max(F.col("qualifier").isNull()).alias("_whole"))
+    hit = F.col("_whole") | F.array_contains("_gone", F.col("qualifier"))
+    return cells.join(gone, ["rowkey", "family"], "left").filter(~F.coalesce(hit, F.lit(False))).drop("_gone", "_whole")
 
 
 def delete_matching(cells: DataFrame, text: str) -> DataFrame:

@@ -91,6 +91,15 @@ def test_delete_cells_family_and_single(spark):
     assert {tuple(r) for r in keyed.delete_cells(c, t).collect()} == {("k", "g", "a", "3")}
 
 
+def test_delete_cells_shuffles_the_cells_once(spark):
+    c = _cells(spark, [("k", "f", "a", "1"), ("k", "f", None, "2"), ("j", "f", "a", "3"), (None, "f", "a", "4")])
+    t = spark.createDataFrame([("j", "f", None), ("k", "f", "a"), ("k", "f", "a"), (None, "f", None)],
+                              "rowkey string, family string, qualifier string")
+    kept = keyed.delete_cells(c, t)
+    assert {tuple(r) for r in kept.collect()} == {("k", "f", None, "2"), (None, "f", "a", "4")}
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_increment_counters_absent_starts_at_zero(spark):
     old = spark.createDataFrame([("u", "count", "1", 4)], "rowkey string, family string, qualifier string, value long")
     d = spark.createDataFrame([("u", "count", "1", -1), ("v", "count", "2", 3), ("v", "count", "2", 1)],
