@@ -18,8 +18,9 @@ CELL_COLUMNS = ("rowkey", "family", "qualifier", "value")
 # Click columns stored under other qualifier names in the keyed layout.
 CLICK_QUALIFIER_RENAMES = {"time": "v_time", "fromtype": "formtype"}
 
-#: Cells in one file of a bulk load, some 256 MB once sorted and packed, and the fewest worth a task.
-FILE_CELLS, LEAST_TASK_CELLS = 16_000_000, 50_000
+#: Cells in one file of a bulk load, and the fewest worth a task.  One task sorts a file's cells, which
+#: take some 50 bytes each on their way to it.
+FILE_CELLS, LEAST_TASK_CELLS = 2_000_000, 50_000
 
 
 def click_rowkey(timestr: Column, offset: Column, user: Column, time: Column) -> Column:

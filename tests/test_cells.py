@@ -173,7 +173,7 @@ def test_changes_to_a_stored_cell_table_move_only_the_changes(spark, tmp_path):
 
 
 def test_bulk_load_files_follow_the_number_of_cells(spark, tmp_path):
-    assert [keyed.load_files(n, 8) for n in (0, 10, 120_000, 10**7, 16 * 10**9, 16 * 10**12)] == [1, 1, 2, 8, 1000, 10**6]
+    assert [keyed.load_files(n, 8) for n in (0, 10, 120_000, 10**7, 16 * 10**9, 16 * 10**12)] == [1, 1, 2, 8, 8000, 8 * 10**6]
     rows = spark.range(150_000).selectExpr("cast(id as string) as rowkey", "'f' as family", "'q' as qualifier", "'v' as value")
     keyed.bulk_load_sorted(rows, str(tmp_path / "small"))
     keyed.bulk_load_sorted(rows, str(tmp_path / "five"), n_files=5)
