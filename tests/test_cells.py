@@ -179,3 +179,9 @@ def test_bulk_load_files_follow_the_number_of_cells(spark, tmp_path):
     keyed.bulk_load_sorted(rows, str(tmp_path / "five"), n_files=5)
     small = keyed.load_files(150_000, spark.sparkContext.defaultParallelism)
     assert [len(list((tmp_path / name).glob("part-*.parquet"))) for name in ("small", "five")] == [small, 5]
+
+
+def test_filters_on_cells_do_not_parse_the_messages_again(spark, sf001):
+    plan = cells.delete_matching(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter (" in line]
+    assert any("_7777777_" in line for line in filters) and not any("variant" in line.lower() for line in filters)
