@@ -195,14 +195,15 @@ def load_model(spark, path: str):
     return ALSModel.load(f"{path}/als"), spark.read.parquet(f"{path}/users")
 
 
-def rating_error(actual: DataFrame, predicted: DataFrame) -> DataFrame:
+def rating_error(actual: DataFrame, predicted: DataFrame | None = None) -> DataFrame:
     """Matched pairs, MSE and RMSE of ``prediction`` against ``rating``.
 
     Every actual row whose (code, movie_id) is predicted counts once
     (repeated rating rows included); NaN scores of unknown pairs are skipped.
+    Without ``predicted``, the ``actual`` rows already hold their ``prediction``.
     """
-    p = predicted.select("code", "movie_id", "prediction").filter(~F.isnan("prediction"))
-    m = actual.join(p, ["code", "movie_id"])
+    m = actual if predicted is None else actual.join(predicted.select("code", "movie_id", "prediction"), ["code", "movie_id"])
+    m = m.filter(~F.isnan("prediction"))
     err = (F.col("rating") - F.col("prediction")) ** 2
     return m.agg(F.count(F.lit(1)).alias("pairs"), F.avg(err).alias("mse")).withColumn(
         "rmse", F.sqrt("mse"))

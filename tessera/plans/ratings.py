@@ -139,21 +139,19 @@ def similar_items(spark: SparkSession, base: str) -> DataFrame:
 def _grid(spark, base, implicit):
     ratings = _ratings(spark, base)
     dictionary = rec.user_dictionary(ratings)
-    coded = rec.encode_ratings(ratings, dictionary).persist()
-    pairs = coded.select("code", "movie_id").distinct().persist()
+    coded = rec.encode_ratings(ratings, dictionary).select("code", "movie_id", "rating").persist()
     settings = list(itertools.product(GRID_RANKS, GRID_REGS, GRID_ALPHAS if implicit else (None,)))
 
     def error(rank: int, reg: float, alpha: float | None) -> tuple:
         model = rec.fit_als(coded, rank=rank, reg=reg, implicit=implicit, alpha=alpha or 1.0)
-        return rank, reg, alpha, rec.rating_error(coded, rec.predict_pairs(model, pairs)).first()["mse"]
+        return rank, reg, alpha, rec.rating_error(rec.predict_pairs(model, coded)).first()["mse"]
 
     try:
-        pairs.count()  # both tables are cached before the fits share them
+        coded.count()  # the table is cached before the fits share it
         with ThreadPoolExecutor(GRID_FITS) as pool:
             rows = list(pool.map(inheritable_thread_target(spark)(error), *zip(*settings)))
     finally:
         coded.unpersist()
-        pairs.unpersist()
     if implicit:
         return spark.createDataFrame(rows, "rank int, reg double, alpha double, mse double")
     return spark.createDataFrame([(r, g, m) for r, g, _, m in rows], "rank int, reg double, mse double")

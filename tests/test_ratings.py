@@ -181,3 +181,11 @@ def test_tuned_model_beats_the_mean_on_unseen_ratings(spark, data_root, tmp_path
     assert spark.read.parquet(str(tmp_path / "errors")).count() == 2
     model, users = rec.load_model(spark, str(tmp_path))
     assert model.rank == 10 and users.count() > 0
+
+
+def test_rating_error_of_scored_rows_equals_that_of_matched_pairs(spark):
+    rows = spark.createDataFrame([(1, 1, 3.0, 2.5), (1, 1, 5.0, 2.5), (1, 2, 4.0, 4.5), (2, 1, 1.0, float("nan"))],
+                                 "code int, movie_id int, rating double, prediction double")
+    pairs = rows.select("code", "movie_id", "prediction").distinct()
+    alone = rec.rating_error(rows).first()
+    assert alone == rec.rating_error(rows.drop("prediction"), pairs).first() and alone.pairs == 3
