@@ -222,7 +222,9 @@ def delete_rows(cells: DataFrame, keys: DataFrame) -> DataFrame:
 def delete_cells(cells: DataFrame, targets: DataFrame) -> DataFrame:
     """Cells not matched by a target (rowkey, family, qualifier).
 
-    A NULL qualifier in a target removes the row's whole family.
+    A NULL qualifier in a target removes the row's whole family.  The targets are
+    gathered per row and family, so one join finds both kinds and the cells, the larger
+    table by far, are shuffled once.
     """
     # a row has no more distinct targets than its family has qualifiers
     gone = targets.groupBy("rowkey", "family").agg(
