@@ -143,3 +143,15 @@ def test_daily_load_stores_the_messages(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(type(lines), "persist", lambda self, *level: held.append(self) or self)
     assert warehouse.run_daily_load(spark, lines, str(tmp_path / "load")).count() == 1
     assert not held
+
+
+def test_snapshot_is_published_from_stored_messages(spark, tmp_path, monkeypatch):
+    # made-up log lines of two days, one of them published twice
+    line = '2026-03-{} 10:00:00 [ERROR] 7_{{"msgs":[{{"time":1772359200000,"app_id":"prod","app_user_id":"u{}"}}]}}'
+    lines = spark.createDataFrame([(f"/logs/app.log.2026-03-{d}", line.format(d, d)) for d in ("02", "03")], "path string, line string")
+    lines.write.parquet(str(tmp_path / "log_lines.parquet"))
+    held = []
+    monkeypatch.setattr(type(lines), "persist", lambda self, *level: held.append(self) or self)
+    rows = warehouse.publish_snapshot(spark, str(tmp_path)).collect()
+    assert sorted((str(r.dt), r.app_user_id) for r in rows) == [("2026-03-02", "u02"), ("2026-03-03", "u03")]
+    assert not held
