Daily load (compact_dataset): attach days to messages, not to their cells

Symptom: The daily load that compact_dataset starts from spills to disk while it writes the keyed cells.
Evidence: A join added each key's days after every message had become 14 cells, so tasks sorted all cells for it, beside the sort for writing: 357 MB in a task on 0.05 GB of log, where nothing spills yet.
Fix: click_cells gathers a key's days together with its newest message; the join, its sort and a second read of the messages for the keys are gone.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1555 -> 1375 s, shuffle 4.49 -> 3.54 GB, spill 1.69 -> 0.00 GB, read 2.74 -> 2.05 GB, longest task 46 -> 55 s, peak JVM execution memory of a task 1594 -> 336 MB; at 6 GB of input CPU 7564 -> 5599 s, shuffle 27.15 -> 21.40 GB, spill 7.42 -> 0.00 GB, read 16.34 -> 12.22 GB, longest task 86 -> 84 s, peak JVM execution memory of a task 1325 -> 638 MB; with hot keys, at 1 GB of input CPU 1723 -> 1280 s, shuffle 4.49 -> 3.54 GB, spill 1.89 -> 0.00 GB, read 2.74 -> 2.05 GB, longest task 56 -> 47 s, peak JVM execution memory of a task 1594 -> 336 MB.

@@ -28,19 +28,22 @@ def click_rowkey(timestr: Column, offset: Column, user: Column, time: Column) ->
     return F.translate(F.concat_ws("_", timestr, offset, user, time), "- :", "")
 
 
-def unpivot_cells(df: DataFrame, key: str, family: str, columns, renames=None) -> DataFrame:
-    """One cell per column of each row: qualifier = column name (or its rename)."""
+def unpivot_cells(df: DataFrame, key: str, family: str, columns, renames=None, keep=()) -> DataFrame:
+    """One cell per column of each row: qualifier = column name (or its rename).
+
+    ``keep`` names columns to carry along behind the cell.
+    """
     renames = renames or {}
     pairs = F.array(*[
         F.struct(F.lit(renames.get(c, c)).alias("qualifier"), F.col(c).cast("string").alias("value"))
         for c in columns
     ])
     return df.select(
-        F.col(key).alias("rowkey"), F.lit(family).alias("family"), F.explode(pairs).alias("_c")
-    ).select("rowkey", "family", "_c.qualifier", F.coalesce("_c.value", F.lit("")).alias("value"))
+        F.col(key).alias("rowkey"), F.lit(family).alias("family"), F.explode(pairs).alias("_c"), *keep
+    ).select("rowkey", "family", "_c.qualifier", F.coalesce("_c.value", F.lit("")).alias("value"), *keep)
 
 
-def click_cells(clicks_with_pos: DataFrame, click_columns) -> DataFrame:
+def click_cells(clicks_with_pos: DataFrame, click_columns, per: str | None = None) -> DataFrame:
     """Cells of the click table under family ``info``.
 
     Messages that share a row key overwrite each other: per key the message
@@ -48,15 +51,20 @@ def click_cells(clicks_with_pos: DataFrame, click_columns) -> DataFrame:
     result is deterministic).  The reduction is a grouped ``max`` of a struct,
     which Spark combines map-side before the shuffle; repeated lines collapse
     there too.
+
+    With ``per``, a column of few values such as the day, a key's cells come once for
+    every value that its messages have there.  The values are gathered with the newest
+    message, so that no join has to sort the many cells.
     """
     key = click_rowkey(F.col("timestr"), F.col("offsetNum"), F.col("app_user_id"), F.col("time"))
     newest = (
         clicks_with_pos.withColumn("_k", key)
         .groupBy("_k")
-        .agg(F.max(F.struct("pos", *click_columns)).alias("_w"))
-        .select(F.col("_k"), *[F.col("_w").getField(c).alias(c) for c in click_columns])
+        .agg(F.max(F.struct("pos", *click_columns)).alias("_w"), *([F.collect_set(per).alias(per)] if per else []))
+        .select(F.col("_k"), *[F.col("_w").getField(c).alias(c) for c in click_columns],
+                *([F.explode(per).alias(per)] if per else []))
     )
-    return unpivot_cells(newest, "_k", "info", click_columns, CLICK_QUALIFIER_RENAMES)
+    return unpivot_cells(newest, "_k", "info", click_columns, CLICK_QUALIFIER_RENAMES, [per] if per else [])
 
 
 def salt_keys(cells: DataFrame) -> DataFrame:

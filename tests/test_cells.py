@@ -60,6 +60,22 @@ def test_cells_round_trip(spark):
     assert multiset(back.collect()) == multiset(wide.collect())
 
 
+def test_cells_per_day_are_the_newest_message_on_every_day(spark):
+    # key "a" comes on two days, twice on one of them; "b" on one day, with null fields
+    rows = spark.createDataFrame(
+        [("a", "1", "u", "t", "old", 0, 1), ("a", "1", "u", "t", "new", 1, 2), ("a", "1", "u", "t", "new", 1, 2),
+         ("b", None, "", "t", None, 0, 2)],
+        "timestr string, offsetNum string, app_user_id string, time string, event string, pos int, day int")
+    columns = ("timestr", "offsetNum", "app_user_id", "time", "event")
+    cells = keyed.click_cells(rows, columns, per="day")
+    assert cells.columns == ["rowkey", "family", "qualifier", "value", "day"]
+    events = cells.filter("qualifier = 'event'").select("rowkey", "value", "day")
+    assert sorted(tuple(r) for r in events.collect()) == [("a_1_u_t", "new", 1), ("a_1_u_t", "new", 2), ("b__t", "", 2)]
+    assert cells.count() == 3 * len(columns)
+    # a join would sort the cells, many for each message
+    assert "Join" not in cells._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_upsert_is_idempotent_and_keeps_other_cells(spark):
     snap = spark.createDataFrame(
         [("r", "f", "a", "old", 0), ("r", "f", "b", "keep", 0)],
