Daily load (publish_snapshot): bound the cells that one task sorts

Symptom: The daily load behind publish_snapshot spills when it writes the keyed cells by day, and computes them twice.
Evidence: A task's share was set by the size of the messages, before each became 14 cells to sort; then all cells were computed again only to list their days.
Fix: The good messages are counted per day once. The count gives the days, and the number of tasks that messages are dealt out to by day and key before they become cells.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1600 -> 1216 s, shuffle 3.69 -> 2.73 GB, spill 1.69 -> 0.00 GB, read 2.51 -> 1.82 GB, longest task 55 -> 46 s, peak JVM execution memory of a task 1594 -> 336 MB; at 6 GB of input CPU 6132 -> 5404 s, shuffle 22.35 -> 16.60 GB, spill 7.42 -> 0.00 GB, read 14.96 -> 10.84 GB, longest task 80 -> 85 s, peak JVM execution memory of a task 1325 -> 638 MB; with hot keys, at 1 GB of input CPU 1272 -> 1272 s, shuffle 3.69 -> 2.73 GB, spill 1.89 -> 0.00 GB, read 2.51 -> 1.82 GB, longest task 41 -> 48 s, peak JVM execution memory of a task 1594 -> 336 MB.

@@ -22,6 +22,9 @@ CLICK_QUALIFIER_RENAMES = {"time": "v_time", "fromtype": "formtype"}
 #: take some 50 bytes each on their way to it.
 FILE_CELLS, LEAST_TASK_CELLS = 2_000_000, 50_000
 
+#: Cells that one task writes by day.  The writer sorts them by day, at some 200 bytes each.
+DAY_TASK_CELLS = 1_000_000
+
 
 def click_rowkey(timestr: Column, offset: Column, user: Column, time: Column) -> Column:
     """``timestr_offsetNum_appUserId_time`` with every ``-``, blank and ``:`` removed."""
@@ -43,7 +46,8 @@ def unpivot_cells(df: DataFrame, key: str, family: str, columns, renames=None, k
     ).select("rowkey", "family", "_c.qualifier", F.coalesce("_c.value", F.lit("")).alias("value"), *keep)
 
 
-def click_cells(clicks_with_pos: DataFrame, click_columns, per: str | None = None) -> DataFrame:
+def click_cells(clicks_with_pos: DataFrame, click_columns, per: str | None = None,
+                tasks: int | None = None) -> DataFrame:
     """Cells of the click table under family ``info``.
 
     Messages that share a row key overwrite each other: per key the message
@@ -54,7 +58,8 @@ def click_cells(clicks_with_pos: DataFrame, click_columns, per: str | None = Non
 
     With ``per``, a column of few values such as the day, a key's cells come once for
     every value that its messages have there.  The values are gathered with the newest
-    message, so that no join has to sort the many cells.
+    message, so that no join has to sort the many cells.  ``tasks`` deals the messages out
+    by that column and key before they become cells, so that a task holds a bounded number.
     """
     key = click_rowkey(F.col("timestr"), F.col("offsetNum"), F.col("app_user_id"), F.col("time"))
     newest = (
@@ -64,6 +69,8 @@ def click_cells(clicks_with_pos: DataFrame, click_columns, per: str | None = Non
         .select(F.col("_k"), *[F.col("_w").getField(c).alias(c) for c in click_columns],
                 *([F.explode(per).alias(per)] if per else []))
     )
+    if per and tasks:
+        newest = newest.repartitionByRange(tasks, per, "_k")
     return unpivot_cells(newest, "_k", "info", click_columns, CLICK_QUALIFIER_RENAMES, [per] if per else [])
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck, multiset
-from tessera.operators import logs
+from tessera.operators import keyed, logs
 from tessera.plans import clicks, database, warehouse
 from tessera.sources import datasets, jdbc, text
 
@@ -155,3 +155,19 @@ def test_snapshot_is_published_from_stored_messages(spark, tmp_path, monkeypatch
     rows = warehouse.publish_snapshot(spark, str(tmp_path)).collect()
     assert sorted((str(r.dt), r.app_user_id) for r in rows) == [("2026-03-02", "u02"), ("2026-03-03", "u03")]
     assert not held
+
+
+def test_daily_load_bounds_the_cells_of_a_task(spark, tmp_path, monkeypatch):
+    # made-up log lines: 20 messages on each of two days, and a third day without a good message
+    line = '2026-03-01 10:00:00 [ERROR] {}_{{"msgs":[{{"time":1772359200000,"app_id":"prod","app_user_id":"u"}}]}}'
+    rows = [(f"/logs/app.log.2026-03-0{i % 2 + 1}", line.format(i)) for i in range(40)]
+    rows.append(("/logs/app.log.2026-03-03", '2026-03-03 10:00:00 [ERROR] 9_{"msgs":[{"app_id":"prod"}]}'))
+    monkeypatch.setattr(keyed, "DAY_TASK_CELLS", 10 * len(logs.CLICK_COLUMNS))
+    out = str(tmp_path / "load")
+    warehouse.run_daily_load(spark, spark.createDataFrame(rows, "path string, line string"), out)
+    cells = spark.read.parquet(f"{out}/cells")
+    assert {str(r.dt): r["count"] for r in cells.groupBy("dt").count().collect()} == {
+        "2026-03-01": 20 * len(logs.CLICK_COLUMNS), "2026-03-02": 20 * len(logs.CLICK_COLUMNS)}
+    # one task's share of a day is one file
+    largest = cells.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest <= 15 * len(logs.CLICK_COLUMNS)
