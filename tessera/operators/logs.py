User clicks (rolling_active_users): read each message's fields once

Symptom: rolling_active_users spends most of its CPU time on reading log messages.
Evidence: Spark moved the filter on rejected messages below the steps that read their fields, so the filter looked up and typed the same fields over and over; that stage took 14 of the CPU seconds on 0.01 GB of log.
Fix: messages_with_legacy_id keeps the filter above those steps, as the click table with positions already does.
Effect: at 1 GB of input CPU 1570 -> 614 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 124 -> 38 s, peak JVM execution memory of a task 126 -> 126 MB; at 6 GB of input CPU 8451 -> 2734 s, shuffle 2.95 -> 2.95 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 236 -> 66 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 1514 -> 572 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 118 -> 36 s, peak JVM execution memory of a task 126 -> 126 MB.

@@ -310,12 +310,14 @@ def backfill_user_id(msgs: DataFrame, app_users: DataFrame) -> DataFrame:
 
 def messages_with_legacy_id(lines: DataFrame, tz: str = "UTC", fields: tuple = ()) -> DataFrame:
     """Accepted messages with ``pos``, the legacy ``user_id`` text and further click ``fields``."""
-    msgs = classified_messages(lines, tz).filter(F.col("reason").isNull())
-    return msgs.select(
+    # The array of one row keeps the filter above the parser, as in clean_log_with_pos.
+    row = F.struct(
         "timestr", "offsetNum", F.col("pos").cast("int").alias("pos"), "fromtype",
         jsonv.json_text_or_empty(F.col("_e"), "$.user_id").alias("user_id"),
-        "app_user_id", *fields,
+        "app_user_id", *fields, "reason",
     )
+    msgs = classified_messages(lines, tz).select(F.inline_outer(F.array(row)))
+    return msgs.filter(F.col("reason").isNull()).drop("reason")
 
 
 def lookback(clicks: DataFrame, as_of: str, days: int, time_col: str = "time") -> DataFrame:

@@ -193,3 +193,13 @@ def test_stream_filter_keeps_numbers_as_written(spark):
     message = '{"time":1e3,"vid":12.50,"type":3.0,"fromtype":"H5","app_id":"prod","url":null,"event":{"a":1}}'
     row = logs.stream_filter_raw(spark.createDataFrame([(_line(message),)], "line string")).first()
     assert (row.time, row.vid, row.type, row.url, row.event) == ("1e3", "12.50", "3.0", "", '{"a":1}')
+
+
+def test_rejected_messages_are_dropped_after_their_fields_are_read(spark):
+    # made-up messages: one of an old client, one without a time
+    line = '2026-03-01 10:00:00 [ERROR] 7_{"msgs":[{"time":1772359200000,"app_id":"prod","user_id":5},{"app_id":"prod"}]}'
+    msgs = logs.messages_with_legacy_id(spark.createDataFrame([(line,)], "line string"), fields=("time",))
+    assert [(r.pos, r.user_id, r.app_user_id, r.time) for r in msgs.collect()] == [(0, "5", "", "2026-03-01 10:00:00")]
+    # a filter on the message itself would read every field once more
+    plan = msgs._jdf.queryExecution().optimizedPlan().toString()
+    assert not [x for x in plan.splitlines() if "Filter " in x and "variant" in x.lower()]
